@@ -63,3 +63,36 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path below the shared folder for one run of a job."""
     return os.path.join(shared_dir(spark), "barwise", f"{name}-{uuid.uuid4().hex}")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Jobs that run Python on executors (MACD, user strategies, stateful
+    streams) call this; the package is zipped into the shared folder and
+    added with addPyFile, so it reaches every executor.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    folder = fresh_path(spark, "pyfiles")
+    local = folder[len("file:"):] if folder.startswith("file:") else folder
+    if "://" in local:
+        local = tempfile.mkdtemp(prefix="barwise-zip-")
+    os.makedirs(local, exist_ok=True)
+    target = os.path.join(local, "barwise.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _dirs, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.join("barwise", os.path.relpath(full, root)))
+    sc.addPyFile(target)
+    _SHIPPED.add(app)
