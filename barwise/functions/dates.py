@@ -15,7 +15,7 @@ def parse_bound(c: str | Column) -> Column:
 
     Impossible calendar dates and times (February 30, second 60) are unreadable.
     """
-    s = F.trim(F.col(c) if isinstance(c, str) else c)
+    s = F.regexp_replace(F.col(c) if isinstance(c, str) else c, r"^\s+|\s+$", "")
     ok = s.rlike(BOUND_PATTERN)
 
     def part(i: int) -> Column:
