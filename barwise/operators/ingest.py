@@ -45,14 +45,23 @@ def tick_reason() -> Column:
     )
 
 
-def clean_ticks(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Valid, distinct prints and the quarantined rest (one row per tick_id each)."""
+def clean_ticks(raw: DataFrame, by_time: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Valid, distinct prints and the quarantined rest (one row per tick_id each).
+
+    Copies share their tick_id and therefore their ts. With ``by_time`` the
+    de-duplication shuffle is a range partitioning on ts, so each task holds
+    a contiguous stretch of time (a few date folders when written) and the
+    copies still meet in one task; otherwise it hashes on tick_id.
+    """
     tagged = raw.withColumn("reason", tick_reason())
     side = F.lower(F.trim("side"))
-    clean = (tagged.where(F.col("reason").isNull())
+    valid = (tagged.where(F.col("reason").isNull())
              .withColumn("side", F.when(side.isin(SIDES), side))
-             .select(*TICK_COLUMNS)
-             .dropDuplicates(["tick_id"]))
+             .select(*TICK_COLUMNS))
+    if by_time:
+        clean = valid.repartitionByRange("ts").dropDuplicates(["tick_id", "ts"])
+    else:
+        clean = valid.dropDuplicates(["tick_id"])
     quarantine = tagged.where(F.col("reason").isNotNull()).dropDuplicates(["tick_id"])
     return clean, quarantine
 
@@ -72,7 +81,7 @@ def candle_reason() -> Column:
     )
 
 
-def clean_candles(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def clean_candles(raw: DataFrame, by_time: bool = False) -> tuple[DataFrame, DataFrame]:
     """Upsert of the candle export: one valid candle per market and minute.
 
     Among valid rows of one market and ts the largest candle_id wins, so a
@@ -81,6 +90,10 @@ def clean_candles(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     tagged = raw.withColumn("reason", candle_reason())
     valid = tagged.where(F.col("reason").isNull())
+    if by_time:
+        # a range shuffle on ts keeps each task on a stretch of time for the
+        # date-partitioned write, and still co-locates every (market, ts)
+        valid = valid.repartitionByRange("ts")
     latest = (valid.groupBy(*MARKET, "ts")
               .agg(F.max_by(F.struct(*CANDLE_COLUMNS), F.col("candle_id")).alias("c"))
               .select("c.*"))

@@ -37,7 +37,7 @@ def ingest_ticks(spark: SparkSession, folder: str) -> DataFrame:
 
     The clean table is laid out by trade date, so date-bounded reads prune files.
     """
-    clean, quarantine = ingest.clean_ticks(read_table(spark, folder, "ticks"))
+    clean, quarantine = ingest.clean_ticks(read_table(spark, folder, "ticks"), by_time=True)
     out = fresh_path(spark, "ticks")
     quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
     dated = clean.withColumn("trade_date", F.to_date("ts"))
@@ -47,7 +47,7 @@ def ingest_ticks(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_candles(spark: SparkSession, folder: str) -> DataFrame:
     """Validate the candle export, quarantine invalid rows and upsert the rest."""
-    clean, quarantine = ingest.clean_candles(read_table(spark, folder, "candles"))
+    clean, quarantine = ingest.clean_candles(read_table(spark, folder, "candles"), by_time=True)
     out = fresh_path(spark, "candles")
     quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
     dated = clean.withColumn("candle_date", F.to_date("ts"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from barwise.operators import equity, indicators, monthly, ranges, reports, resample, strategies, trades
 from barwise.operators.ingest import clean_candles
-from barwise.session import fresh_path
+from barwise.session import fresh_path, shared_dir
 from barwise.sources.tables import MARKET, read_table
 
 KEY = ["run_id"]
@@ -77,10 +77,18 @@ class Backtests:
     def resolved(self) -> DataFrame:
         return ranges.resolve_bounds(self.normalized, self.ranges)
 
+    @staticmethod
+    def _cut(df: DataFrame) -> DataFrame:
+        """Materialise a stage that several later stages read, in the shared
+        checkpoint folder, so it is computed once and its lineage is cut.
+        The checkpoint keeps the stage's partitioning."""
+        shared_dir(df.sparkSession)
+        return df.checkpoint(eager=True)
+
     @cached_property
     def pulled(self) -> DataFrame:
         """run_id, ts, open, high, low, close, volume, trades; partitioned by run."""
-        return pull_run_candles(self.resolved, self.candles).repartition(*KEY)
+        return self._cut(pull_run_candles(self.resolved, self.candles).repartition(*KEY))
 
     @cached_property
     def settings(self) -> DataFrame:
@@ -134,7 +142,7 @@ class Backtests:
     @cached_property
     def ledger(self) -> DataFrame:
         out = trades.trade_ledger(self.trades, self.settings)
-        return out.select("run_id", "ts", "action", "price", "amount", "balance")
+        return self._cut(out.select("run_id", "ts", "action", "price", "amount", "balance"))
 
     @cached_property
     def roundtrips(self) -> DataFrame:
