@@ -60,8 +60,17 @@ def rows_of(df: pd.DataFrame, json_cols=()) -> list[tuple]:
 
 
 def _key(row):
-    return tuple((0, "") if v is None else (1, str(v)) if not isinstance(v, (int, float)) else (1, f"{v:+.6e}")
-                 for v in row)
+    def one(v):
+        if v is None:
+            return (0, 0, "")
+        if isinstance(v, bool):
+            return (1, int(v), "")
+        if isinstance(v, int):
+            return (1, v, "")
+        if isinstance(v, float):
+            return (1, float(f"{v:.6e}"), "")
+        return (2, 0, str(v))
+    return tuple(one(v) for v in row)
 
 
 def same(a, b, rel=1e-9, abs_=1e-9) -> bool:
