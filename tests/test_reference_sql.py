@@ -16,8 +16,12 @@ for module in (market, runs, imported, streams):
 JSON_COLUMNS = {"ingest_advice_log": ("extras",)}
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(reference_sql()))
-def test_job_matches_reference_sql(spark, sf_dir, name):
+def test_job_matches_reference_sql(spark, name, folder):
+    import os
+    from tests.conftest import data_root
+    sf_dir = os.path.join(data_root(), folder)
     sql = reference_sql()[name]
     got_df = JOBS[name](spark, sf_dir)
     got = got_df.toPandas()
