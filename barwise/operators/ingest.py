@@ -94,19 +94,24 @@ def clean_candles(raw: DataFrame, by_time: bool = False) -> tuple[DataFrame, Dat
         # a range shuffle on ts keeps each task on a stretch of time for the
         # date-partitioned write, and still co-locates every (market, ts)
         valid = valid.repartitionByRange("ts")
-    latest = (valid.groupBy(*MARKET, "ts")
-              .agg(F.max_by(F.struct(*CANDLE_COLUMNS), F.col("candle_id")).alias("c"))
-              .select("c.*"))
+    latest = _latest_per_minute(valid)
     quarantine = tagged.where(F.col("reason").isNotNull()).dropDuplicates(["candle_id"])
     return latest, quarantine
 
 
+def _latest_per_minute(candles: DataFrame) -> DataFrame:
+    # Market and ts come from the grouping keys, so filters on them are pushed
+    # below the aggregate into the scan.
+    values = [c for c in CANDLE_COLUMNS if c not in MARKET and c != "ts"]
+    picked = (candles.groupBy(*MARKET, "ts")
+              .agg(F.max_by(F.struct(*values), F.col("candle_id")).alias("c")))
+    return picked.select(*[F.col(c) if c in MARKET or c == "ts" else F.col(f"c.{c}").alias(c) for c in CANDLE_COLUMNS])
+
+
 def upsert_candles(current: DataFrame, updates: DataFrame) -> DataFrame:
     """Apply a new export to an existing clean table: the larger candle_id wins."""
     both = current.select(*CANDLE_COLUMNS).unionByName(updates.select(*CANDLE_COLUMNS))
-    return (both.groupBy(*MARKET, "ts")
-            .agg(F.max_by(F.struct(*CANDLE_COLUMNS), F.col("candle_id")).alias("c"))
-            .select("c.*"))
+    return _latest_per_minute(both)
 
 
 def clean_advice(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
