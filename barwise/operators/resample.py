@@ -66,3 +66,19 @@ def resample_candles(candles: DataFrame, minutes: int | str | Column, keys: list
     if with_vwp:
         return out.select(*cols, safe_div("pv", "wv").alias("vwp"), "trades")
     return out.select(*cols, "trades")
+
+
+def scan_candles(candles: DataFrame, market: tuple[str, str, str], minutes: int,
+                 start=None, end=None) -> DataFrame:
+    """One market's candles with ``start <= ts < end`` (either bound may be None),
+    resampled to ``minutes``. The market and time filters reach the Parquet
+    scan; resampling happens after the filter."""
+    from barwise.sources.tables import MARKET
+    cond = F.lit(True)
+    for name, value in zip(MARKET, market):
+        cond = cond & (F.col(name) == F.lit(value))
+    if start is not None:
+        cond = cond & (F.col("ts") >= F.to_timestamp(F.lit(start)))
+    if end is not None:
+        cond = cond & (F.col("ts") < F.to_timestamp(F.lit(end)))
+    return resample_candles(candles.where(cond), minutes, MARKET)
