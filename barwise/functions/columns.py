@@ -43,3 +43,10 @@ def exact(c: str | Column) -> Column:
 def seconds_between(a: str | Column, b: str | Column) -> Column:
     """Whole seconds from a to b."""
     return F.unix_seconds(col(b)) - F.unix_seconds(col(a))
+
+
+def epoch_to_timestamp(df, cols: list[str]):
+    """Replace epoch-second columns with UTC timestamps."""
+    for c in cols:
+        df = df.withColumn(c, F.timestamp_seconds(F.col(c).cast("long")))
+    return df

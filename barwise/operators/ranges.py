@@ -87,15 +87,29 @@ def resolve_bounds(runs: DataFrame, ranges: DataFrame) -> DataFrame:
             .drop("range_from", "range_to", "has_range"))
 
 
-def unmatched_runs(runs: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Runs that lack a bound and whose market has no catalog range at all."""
+def unmatched_runs(runs: DataFrame, ranges: DataFrame, strict: bool = False) -> DataFrame:
+    """Runs that lack a bound and whose market has no catalog range at all.
+
+    With ``strict`` the result raises an error as soon as such a run exists,
+    for pipelines that must not run with unresolvable requests.
+    """
     start_null, end_null = F.col("date_start").isNull(), F.col("date_end").isNull()
     markets = ranges.select(*MARKET).distinct()
-    return (runs.where(start_null | end_null)
-            .join(markets, MARKET, "left_anti")
-            .select("run_id", *MARKET,
-                    F.when(start_null & end_null, "both").when(start_null, "start").otherwise("end")
-                    .alias("missing")))
+    out = (runs.where(start_null | end_null)
+           .join(markets, MARKET, "left_anti")
+           .select("run_id", *MARKET,
+                   F.when(start_null & end_null, "both").when(start_null, "start").otherwise("end")
+                   .alias("missing")))
+    if strict:
+        message = F.concat(F.lit("no catalog range for the market of run "), F.col("run_id").cast("string"))
+        out = out.withColumn("missing", F.coalesce(F.raise_error(message).cast("string"), F.col("missing")))
+    return out
+
+
+def filter_markets(df: DataFrame, markets: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose (exchange, asset, currency) appears in ``markets``,
+    compared exactly; each row appears once however often its market is named."""
+    return df.join(markets.select(*MARKET).distinct(), MARKET, "left_semi").select(*df.columns)
 
 
 def latest_snapshots(datasets: DataFrame) -> DataFrame:

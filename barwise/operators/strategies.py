@@ -179,3 +179,44 @@ def apply_strategy(candles: DataFrame, strategy: Strategy, keys: list[str], bloc
         return out[~pdf["context"].to_numpy()]
 
     return blocks.groupBy(*keys, "block").applyInPandas(run, schema)
+
+
+NAMED_SCHEMA_FIELDS = [T.StructField("strategy", T.StringType()), T.StructField("window_size", T.IntegerType()),
+                       T.StructField("protocol_version", T.IntegerType())]
+
+
+def apply_named_strategies(candles: DataFrame, named: dict[str, Strategy], keys: list[str],
+                           names: list[str] | None = None) -> DataFrame:
+    """Evaluate several named user strategies, each with its own window size,
+    in one Python pass per series; rows are tagged with the strategy's name,
+    window size and protocol version. Asking for an unknown name is an error.
+    """
+    from barwise.session import ship_package
+    ship_package(candles.sparkSession)
+    names = list(named) if names is None else names
+    unknown = [n for n in names if n not in named]
+    if unknown:
+        raise KeyError(f"no strategy registered under {unknown}")
+    chosen = {n: named[n] for n in names}
+    schema = T.StructType([*NAMED_SCHEMA_FIELDS, *[candles.schema[k] for k in keys], *ADVICE_SCHEMA.fields])
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("ts", kind="stable")
+        data = pdf[WINDOW_FIELDS].to_numpy(dtype=float)
+        frames = []
+        for name, strat in chosen.items():
+            n = int(strat.window_size())
+            advice, extras = [None] * len(pdf), [None] * len(pdf)
+            if len(pdf) >= n:
+                views = np.lib.stride_tricks.sliding_window_view(data, (n, data.shape[1]))[:, 0]
+                for i, win in enumerate(views):
+                    advice[i + n - 1], extras[i + n - 1] = _normalise(strat.advice(win))
+            out = pdf[keys + ["ts"]].copy()
+            out.insert(0, "protocol_version", int(strat.protocol_version()))
+            out.insert(0, "window_size", n)
+            out.insert(0, "strategy", name)
+            out["advice"], out["extras"] = advice, extras
+            frames.append(out)
+        return pd.concat(frames, ignore_index=True)
+
+    return candles.select(*keys, "ts", *WINDOW_FIELDS).groupBy(*keys).applyInPandas(run, schema)

@@ -76,8 +76,7 @@ def catalog_store_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_market(spark: SparkSession, folder: str) -> DataFrame:
     """Clean prints of the markets that backtest requests name (exact match)."""
-    markets = read_table(spark, folder, "runs").select(*MARKET).distinct()
-    return clean_ticks(spark, folder).join(markets, MARKET, "left_semi").select(*ingest.TICK_COLUMNS)
+    return ranges.filter_markets(clean_ticks(spark, folder), read_table(spark, folder, "runs"))
 
 
 FEBRUARY = ("2024-02-01", "2024-02-29")

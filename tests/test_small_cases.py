@@ -113,3 +113,26 @@ def test_drawdown_laws(spark, sf_dir):
     assert df.where(F.col("marketDrawdown") > 0).count() == 0
     bad_zero = df.where((F.col("marketDrawdown") == 0) != (F.col("marketP") == F.col("marketMax")))
     assert bad_zero.count() == 0
+
+
+def test_named_strategies(spark):
+    c = _candles(spark, [3, 3, 3, 3, 3, 4, 4])
+    keys = ["exchange", "asset", "currency"]
+    named = {"w5": strategies.ChecksumStrategy(5), "w3": strategies.ChecksumStrategy(3)}
+    out = strategies.apply_named_strategies(c, named, keys).collect()
+    assert len(out) == 14
+    five = [r.advice for r in sorted((r for r in out if r.strategy == "w5"), key=lambda r: r.ts)]
+    assert five == [None, None, None, None, "hold", "long", "short"]
+    with pytest.raises(KeyError):
+        strategies.apply_named_strategies(c, named, keys, ["nope"])
+
+
+def test_unmatched_strict_raises(spark):
+    from barwise.operators import ranges
+    runs_df = spark.createDataFrame([(1, "x", "A", "USD", None, None)],
+                                    "run_id long, exchange string, asset string, currency string, "
+                                    "date_start timestamp, date_end timestamp")
+    empty = spark.createDataFrame([], "exchange string, asset string, currency string")
+    assert ranges.unmatched_runs(runs_df, empty).count() == 1
+    with pytest.raises(Exception):
+        ranges.unmatched_runs(runs_df, empty, strict=True).collect()
