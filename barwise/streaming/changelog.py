@@ -30,3 +30,12 @@ def read_current(spark: SparkSession, path: str, schema: T.StructType, keys: lis
     return latest.select(*keys, "r.*").select(*cols)
 
 
+
+
+def compact(spark: SparkSession, path: str, schema: T.StructType, keys: list[str], out: str) -> DataFrame:
+    """Write the current table of a changelog to ``out`` as one plain table.
+
+    The log itself is left as it is; readers switch to ``out`` once written.
+    """
+    read_current(spark, path, schema, keys).write.mode("overwrite").parquet(out)
+    return spark.read.schema(schema).parquet(out)
