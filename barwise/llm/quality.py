@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.llm.tables import read_text_table, stored
-from barwise.llm.words import (NEWLINE, SPACE, byte_set, chain, mix, split_words, sums_by_text,
-                               text_bytes)
+from barwise.llm.words import (NEWLINE, SPACE, byte_set, chain, in_small_parts, mix, split_words,
+                               sums_by_text, text_bytes)
 from barwise.session import ship_package
 
 _MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -27,6 +27,7 @@ def _repeats(keys: np.ndarray) -> np.ndarray:
     return n[back] > 1
 
 
+@in_small_parts
 def measure_batch(texts: pa.Array) -> pa.Array:
     """The five counts of each text; see ``measure_texts``."""
     data, at = text_bytes(texts)

@@ -7,6 +7,8 @@ nanoseconds a byte, where a Python loop over words costs a microsecond each.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from functools import wraps
 from typing import NamedTuple
 
 import numpy as np
@@ -63,6 +65,25 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
 
 
+def small_parts(texts: pa.Array, most: int = 4 * SEGMENT) -> Iterator[pa.Array]:
+    """Consecutive parts of a batch with at most that many bytes, or a single text."""
+    _, at = text_bytes(texts)
+    low = 0
+    while low < len(texts):
+        high = max(low + 1, int(np.searchsorted(at, at[low] + most, side="right")) - 1)
+        yield texts.slice(low, high - low)
+        low = high
+
+
+def in_small_parts(batch_function: Callable[[pa.Array], pa.Array]) -> Callable[[pa.Array], pa.Array]:
+    """Apply a function of a batch part by part, so that its arrays stay small."""
+    @wraps(batch_function)
+    def whole(texts: pa.Array) -> pa.Array:
+        parts = [batch_function(part) for part in small_parts(texts)]
+        return pa.concat_arrays(parts) if parts else batch_function(texts)
+    return whole
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts end to end, and where each text starts (null: empty)."""
     if isinstance(texts, pa.ChunkedArray):
