@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.llm.tables import read_text_table, stored
@@ -58,7 +58,7 @@ def measure_batch(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], _MEASURES)
 
 
-def measure_texts(docs: DataFrame, text: str = "text") -> F.Column:
+def measure_texts(docs: DataFrame, text: str = "text") -> Column:
     """Struct of counts per whole text; a null text counts as empty.
 
     n_words: runs without ASCII white space. word_chars: their code points.
@@ -70,7 +70,7 @@ def measure_texts(docs: DataFrame, text: str = "text") -> F.Column:
     return F.arrow_udf(measure_batch, ", ".join(f"{m} long" for m in _MEASURES))(docs[text])
 
 
-def rule_failures() -> dict[str, F.Column]:
+def rule_failures() -> dict[str, Column]:
     """Rules over the measures; true means that the document fails."""
     n, chars = F.col("n_words"), F.col("word_chars")
     return {
