@@ -1,9 +1,9 @@
 """Find benchmark passages in training documents with a positional inverted index.
 
 The index holds a posting (term, document, position) for every training word that
-occurs in the benchmark at all. A passage is looked up by its rarest word. Each of
-that word's postings proposes an alignment of item and document; the postings of the
-item's other words, shifted by their offsets, then confirm or reject it.
+occurs in the benchmark at all. A passage is looked up by its two rarest words: where
+their postings, shifted by the words' places in the item, meet, item and document are
+aligned. The shifted postings of the item's other words then confirm or reject that.
 """
 
 from __future__ import annotations
@@ -13,25 +13,21 @@ from pyspark.sql import functions as F
 
 from barwise.llm.tables import read_text_table, stored
 
-#: ASCII letters and digits, and all characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: Everything but ASCII letters (in lower case), digits and characters beyond ASCII.
+SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))
-
-
-def _term(word: Column) -> Column:
-    """Lower-case A to Z only; most words have none, so those are left alone."""
-    return F.when(word.rlike("[A-Z]"), F.translate(word, _UPPER, _LOWER)).otherwise(word)
+    """Words of a whole text, with A to Z in lower case; none for null."""
+    return F.array_remove(F.split(F.translate(F.coalesce(text, F.lit("")), _UPPER, _LOWER), SEPARATORS), "")
 
 
 def item_terms(items: DataFrame, item_id: str = "item_id", text: str = "text") -> DataFrame:
-    """Rows (item_id, place, term, item_words) for every word of every item."""
+    """Rows (item_id, place, term, item_words) for every word of every item; a term is a word's hash."""
     words = items.select(items[item_id].alias("item_id"), _words(items[text]).alias("words")).distinct()
     return (words.select("item_id", F.size("words").alias("item_words"), F.posexplode("words").alias("place", "word"))
-            .select("item_id", "place", _term(F.col("word")).alias("term"), "item_words"))
+            .select("item_id", "place", F.xxhash64("word").alias("term"), "item_words"))
 
 
 def document_key(docs: DataFrame, doc_id: str, text: str) -> Column:
@@ -42,27 +38,38 @@ def document_key(docs: DataFrame, doc_id: str, text: str) -> Column:
 def build_index(docs: DataFrame, terms: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Postings (term, doc, position) of all words of ``docs`` that are among ``terms``, written to storage."""
     wanted = terms.select("term").distinct()
-    postings = (docs.select(document_key(docs, doc_id, text).alias("doc"), F.posexplode(_words(docs[text])).alias("position", "word"))
-                .select(_term(F.col("word")).alias("term"), "doc", "position"))
+    postings = (docs.select(document_key(docs, doc_id, text).alias("doc"),
+                            F.posexplode(_words(docs[text])).alias("position", "word"))
+                .select(F.xxhash64("word").alias("term"), "doc", "position"))
     return stored(postings.join(wanted, "term", "left_semi"), "postings")
 
 
-def find_alignments(index: DataFrame, terms: DataFrame, window: int) -> DataFrame:
-    """Places (item_id, doc, shift) where the rarest word of some window meets a posting.
+def find_alignments(index: DataFrame, terms: DataFrame, window: int, slop: int) -> DataFrame:
+    """Places (item_id, doc, shift) where the two rarest words of some window meet in a document.
 
     Word ``place`` of the item would then stand at position ``place`` + ``shift`` of the
-    document. A window with a word that no document has is skipped.
+    document, give or take ``slop``. A window with a word that no document has is skipped.
     """
     frequency = index.groupBy("term").agg(F.count("*").alias("n"))
     start = F.explode(F.sequence(F.greatest(F.lit(0), F.col("place") - window + 1),
                                  F.least("place", F.greatest(F.lit(0), F.col("item_words") - window))))
-    rarest = (terms.join(frequency, "term", "left").withColumn("start", start)
-              .groupBy("item_id", "item_words", "start")
-              .agg(F.min_by(F.struct("place", "term"), F.struct("n", "place")).alias("rarest"),
-                   F.count("n").alias("known"), F.count("*").alias("words"))
-              .filter("known = words").select("item_id", "rarest.*").distinct())
-    return (index.join(rarest, "term")
-            .select("item_id", "doc", (F.col("position") - F.col("place")).alias("shift")).distinct())
+    rare = (terms.join(frequency, "term", "left").withColumn("start", start)
+            .groupBy("item_id", "start")
+            .agg(F.sort_array(F.collect_list(F.struct("n", "place", "term"))).alias("words"),
+                 F.count("n").alias("known"))
+            .filter(F.col("known") == F.size("words"))
+            .select("item_id", F.col("words")[0].alias("a"), F.element_at(F.slice("words", 1, 2), -1).alias("b")))
+    pairs = stored(rare.select("item_id", F.col("a.place").alias("a"), F.col("a.term").alias("a_term"),
+                               F.col("b.place").alias("b"), F.col("b.term").alias("b_term")).distinct(), "rare-pairs")
+
+    def shifts(which: str) -> DataFrame:
+        return (index.join(pairs.withColumnRenamed(f"{which}_term", "term"), "term")
+                .select("item_id", "a", "b", "doc", (F.col("position") - F.col(which)).alias("shift")))
+
+    off = F.explode(F.sequence(F.lit(-slop), F.lit(slop)))
+    return (shifts("a").withColumn("off", off).withColumn("shift", F.col("shift") + F.col("off"))
+            .join(shifts("b"), ["item_id", "a", "b", "doc", "shift"], "left_semi")
+            .select("item_id", "doc", (F.col("shift") - F.col("off")).alias("shift")).distinct())
 
 
 def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, slop: int = 0, doc_id: str = "doc_id",
@@ -76,8 +83,8 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, slop: int
     """
     terms = stored(item_terms(items, item_id, item_text), "item-terms")
     index = build_index(docs, terms, doc_id, text)
-    alignments = stored(find_alignments(index, terms, window), "alignments")
-    near = index.join(alignments.select("doc").distinct(), "doc", "left_semi")
+    alignments = stored(find_alignments(index, terms, window, slop), "alignments")
+    near = index.join(stored(alignments.select("doc").distinct(), "aligned-documents"), "doc", "left_semi")
     expected = (alignments.join(terms, "item_id")
                 .withColumn("off", F.explode(F.sequence(F.lit(-slop), F.lit(slop))))
                 .withColumn("position", F.col("shift") + F.col("place") + F.col("off")))
@@ -114,11 +121,11 @@ def mark_contaminated(docs: DataFrame, items: DataFrame, window: int = 10, slop:
             .withColumn("fresh", F.greatest(fresh, F.lit(0)))
             .groupBy("doc").agg(F.sum("fresh").alias("n_hit")))
     ids = F.collect_set(F.when(F.col("exact"), F.col("item_id").cast("string")))
-    of_doc = passages.groupBy("doc").agg(ids.alias("items"), F.count_distinct(F.when(~F.col("exact"), F.col("item_id"))).alias("near"))
-    count = F.regexp_count(docs[text], F.lit(WORD))
+    near = F.count_distinct(F.when(~F.col("exact"), F.col("item_id")))
+    of_doc = passages.groupBy("doc").agg(ids.alias("items"), near.alias("near"))
     found = of_doc.join(hits, "doc", "left")
     return (docs.select(docs[doc_id].alias("doc_id"), document_key(docs, doc_id, text).alias("doc"),
-                        F.coalesce(count, F.lit(0)).cast("long").alias("n_words"))
+                        F.size(_words(docs[text])).cast("long").alias("n_words"))
             .join(found, "doc", "left")
             .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                     F.coalesce(F.size("items"), F.lit(0)).cast("long").alias("n_items"),
