@@ -134,6 +134,14 @@ def mark_contaminated(docs: DataFrame, items: DataFrame, window: int = 10, slop:
                     F.coalesce("near", F.lit(0)).alias("n_near_items")))
 
 
+def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = 10, doc_id: str = "doc_id",
+                      text: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
+    """``docs`` without the documents that hold an exact passage of an item."""
+    passages = find_passages(docs, items, window, 0, doc_id, text, item_id, item_text)
+    found = stored(passages.select(F.col("doc").alias("__doc")).distinct(), "contaminated")
+    return docs.join(found, document_key(docs, doc_id, text) == F.col("__doc"), "left_anti")
+
+
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Mark documents that hold ten consecutive words of a benchmark item, or nearly so."""
     return mark_contaminated(read_text_table(spark, folder, "documents"), read_text_table(spark, folder, "benchmark"), slop=2)

@@ -144,6 +144,22 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def repeat_documents(docs: DataFrame, weights: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                     source: str = "source", max_copies: int = 3) -> DataFrame:
+    """``docs`` mixed to ``weights``: each row as often as the mix takes it, or not at all.
+
+    Equal rows share their copies evenly. Columns stay as they are.
+    """
+    key = F.xxhash64(docs[doc_id], docs[text], docs[source])
+    sized = stored(docs.select(key.alias("doc_id"), docs[source].alias("source"), word_count(docs[text]).alias("size")),
+                   "document-sizes")
+    copies = (mix_sources(sized, weights, max_copies=max_copies)
+              .groupBy(F.col("doc_id").alias("__key")).agg(F.round(F.avg("copies")).cast("int").alias("__copies")))
+    return (docs.join(copies, key == F.col("__key"))
+            .withColumn("__copy", F.explode(F.array_repeat(F.lit(0), F.col("__copies"))))
+            .select(*docs.columns))
+
+
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Mix all documents, with weights 5, 2 and 1 dealt in turn to the sources."""
     docs = read_text_table(spark, folder, "documents")

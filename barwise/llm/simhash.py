@@ -177,6 +177,19 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     return prints.join(of_print, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 4,
+                         radius: int = 4) -> DataFrame:
+    """``docs`` with one document of each near-copy group: the one with the smallest doc_id.
+
+    Of equal rows one stays. Documents without doc_id only go when a copy has one and
+    no other document lacks it.
+    """
+    groups = near_duplicates(docs, doc_id, text, shingle, radius)
+    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("__kept"))
+    return (docs.join(kept, docs[doc_id].eqNullSafe(F.col("__kept")), "left_semi")
+            .dropDuplicates([doc_id, text]))
+
+
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-copy group of every document."""
     found = near_duplicates(read_text_table(spark, folder, "documents"))
