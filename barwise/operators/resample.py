@@ -16,16 +16,20 @@ from barwise.functions.columns import bucket_start, safe_div
 OHLCV = ["open", "high", "low", "close", "volume", "vwp", "trades"]
 
 
-def resample_ticks(ticks: DataFrame, minutes: int, keys: list[str]) -> DataFrame:
-    """OHLCV candles with a volume-weighted price from clean prints.
+def resample_ticks(ticks: DataFrame, minutes: int, keys: list[str], copies: bool = False) -> DataFrame:
+    """OHLCV candles with a volume-weighted price from valid prints.
 
     Prints are ordered by (ts, seq, tick_id): the first gives the open and the
     last the close. Buckets are epoch-aligned and labelled by their start; a
     late print belongs to the bucket of its own ts. Empty buckets are omitted.
+    With ``copies`` the prints may hold exact copies, which count once; as they share
+    a bucket, the shuffle that builds the candles also brings them together.
     """
     order = F.struct("ts", "seq", "tick_id")
-    return (ticks
-            .withColumn("bucket", bucket_start("ts", minutes))
+    prints = ticks.select(*keys, "ts", "seq", "tick_id", "price", "size", bucket_start("ts", minutes).alias("bucket"))
+    if copies:
+        prints = prints.repartition(*keys, "bucket").distinct()
+    return (prints
             .groupBy(*keys, "bucket")
             .agg(F.min_by("price", order).alias("open"),
                  F.max("price").alias("high"),

@@ -28,6 +28,12 @@ def clean_ticks(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.clean_ticks(read_table(spark, folder, "ticks"))[0]
 
 
+def candles_from_prints(spark: SparkSession, folder: str, minutes: int) -> DataFrame:
+    """Candles of every market from the valid prints of the raw tick table."""
+    valid = read_table(spark, folder, "ticks").where(ingest.tick_reason().isNull())
+    return resample.resample_ticks(valid, minutes, MARKET, copies=True)
+
+
 def clean_candles(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.clean_candles(read_table(spark, folder, "candles"))[0]
 
@@ -76,7 +82,8 @@ def catalog_store_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_market(spark: SparkSession, folder: str) -> DataFrame:
     """Clean prints of the markets that backtest requests name (exact match)."""
-    return ranges.filter_markets(clean_ticks(spark, folder), read_table(spark, folder, "runs"))
+    wanted = ranges.filter_markets(read_table(spark, folder, "ticks"), read_table(spark, folder, "runs"))
+    return ingest.clean_ticks(wanted)[0]
 
 
 FEBRUARY = ("2024-02-01", "2024-02-29")
@@ -96,7 +103,7 @@ def slice_days(spark: SparkSession, folder: str) -> DataFrame:
 
 def resample_ticks(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly OHLCV candles with volume-weighted price from clean prints."""
-    return resample.resample_ticks(clean_ticks(spark, folder), HOUR, MARKET)
+    return candles_from_prints(spark, folder, HOUR)
 
 
 def resample_candles(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,13 +113,17 @@ def resample_candles(spark: SparkSession, folder: str) -> DataFrame:
 
 def drawdown_from_ticks(ticks: DataFrame, keys: list[str] = MARKET) -> DataFrame:
     """Hourly close, relative price, running peak and drawdown per market."""
-    hourly = resample.resample_ticks(ticks, HOUR, keys).select(*keys, "ts", "close")
+    return drawdown_of(resample.resample_ticks(ticks, HOUR, keys), keys)
+
+
+def drawdown_of(hourly: DataFrame, keys: list[str] = MARKET) -> DataFrame:
+    hourly = hourly.select(*keys, "ts", "close")
     return equity.market_drawdown(hourly, keys).select(*keys, "ts", "close", "marketP", "marketMax", "marketDrawdown")
 
 
 def hourly_drawdown(spark: SparkSession, folder: str) -> DataFrame:
     """How far below its running peak each market's hourly close sits."""
-    return drawdown_from_ticks(clean_ticks(spark, folder))
+    return drawdown_of(candles_from_prints(spark, folder, HOUR))
 
 
 def monthly_returns_of(daily: DataFrame, keys: list[str]) -> DataFrame:
@@ -123,7 +134,7 @@ def monthly_returns_of(daily: DataFrame, keys: list[str]) -> DataFrame:
 
 def market_monthly_returns(spark: SparkSession, folder: str) -> DataFrame:
     """Each market's return within every calendar month from daily closes of clean prints."""
-    daily = resample.resample_ticks(clean_ticks(spark, folder), DAY, MARKET)
+    daily = candles_from_prints(spark, folder, DAY)
     return monthly_returns_of(daily, MARKET).select(*MARKET, "month", "fclose", "lclose", "marketProfit")
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barwise.session import fresh_path, use_utc
-from barwise.sources.tables import read_stream
+from barwise.sources.tables import read_stream, read_table
 from barwise.streaming import advice, candles
 
 
@@ -40,3 +40,8 @@ def stream_advice(spark: SparkSession, folder: str) -> DataFrame:
     q = advice.start_advice_stream(read_stream(spark, folder, "candles"), f"{root}/table", f"{root}/checkpoint")
     q.awaitTermination()
     return spark.read.schema(advice.OUTPUT).parquet(f"{root}/table")
+
+
+def stream_advice_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """The advice that the stream must end with, computed from the whole candle export at once."""
+    return advice.batch_advice(read_table(spark, folder, "candles"))

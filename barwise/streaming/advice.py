@@ -1,6 +1,6 @@
 """Live checksum advice from the candle stream, with per-market window state.
 
-State per market holds the last accepted ts, the number of accepted candles
+Candles count in file order: as stored in a file, several files by name. State per market holds the last accepted ts, the number of accepted candles
 and the exact totals of the last n - 1 accepted candles. A candle is accepted
 only when it is later than every accepted candle of its market; repeats,
 revisions and late candles are dropped and change nothing. There is no
@@ -13,12 +13,13 @@ from collections.abc import Iterator
 from decimal import ROUND_CEILING, Decimal
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from barwise.operators.ingest import candle_reason
-from barwise.operators.strategies import CHECKSUM_WINDOW, row_total
+from barwise.operators.strategies import CHECKSUM_WINDOW, checksum_word, row_total
 from barwise.sources.tables import MARKET
 
 OUTPUT = T.StructType([T.StructField("exchange", T.StringType()), T.StructField("asset", T.StringType()),
@@ -44,7 +45,7 @@ def advise_group(n: int):
         frames = [b for b in batches if len(b)]
         if not frames:
             return
-        pdf = pd.concat(frames).sort_values("candle_id", kind="stable")
+        pdf = pd.concat(frames).sort_values(["file_path", "row_index"])
         rows = []
         for ts, cid, total in zip(pdf["ts"], pdf["candle_id"], pdf["row_total"]):
             ts = pd.Timestamp(ts)
@@ -63,9 +64,29 @@ def advise_group(n: int):
     return step
 
 
+def in_file_order(candles: DataFrame) -> DataFrame:
+    """Valid candles of a table or stream read from files, with their place in those files."""
+    placed = candles.select("*", "_metadata.file_path", "_metadata.row_index").where(candle_reason().isNull())
+    return row_total(placed).select(*MARKET, "ts", "candle_id", "row_total", "file_path", "row_index")
+
+
+def batch_advice(candles: DataFrame, n: int = CHECKSUM_WINDOW) -> DataFrame:
+    """What the stream must end with, from a table read from files.
+
+    A candle later than all accepted ones is later than all before it, so a running
+    maximum finds the accepted candles, and their order is that of ts.
+    """
+    order = Window.partitionBy(*MARKET).orderBy("file_path", "row_index")
+    latest = F.max("ts").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    accepted = in_file_order(candles).withColumn("latest", latest).where("latest is null or ts > latest")
+    last = order.rowsBetween(1 - n, Window.currentRow)
+    word = F.when(F.count("*").over(last) == n, checksum_word(F.sum("row_total").over(last)))
+    return accepted.withColumn("advice", word).select(*[f.name for f in OUTPUT.fields])
+
+
 def live_advice(candles: DataFrame, n: int = CHECKSUM_WINDOW) -> DataFrame:
     """Checksum advice per accepted candle, in append mode."""
-    valid = row_total(candles.where(candle_reason().isNull())).select(*MARKET, "ts", "candle_id", "row_total")
+    valid = in_file_order(candles)
     return valid.groupBy(*MARKET).applyInPandasWithState(
         advise_group(n), OUTPUT, STATE, "append", GroupStateTimeout.NoTimeout)
 

@@ -20,10 +20,18 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
        .partitionBy("batch_id").parquet(path))
 
 
+def _read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    return spark.read.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])).parquet(path)
+
+
+def read_batch(spark: SparkSession, path: str, schema: T.StructType, batch_id: int) -> DataFrame:
+    """The rows that one micro-batch wrote."""
+    return _read_log(spark, path, schema).where(F.col("batch_id") == batch_id).drop("batch_id")
+
+
 def read_current(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
     """The current table: for each key, the row written by the latest batch."""
-    full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
-    log = spark.read.schema(full).parquet(path)
+    log = _read_log(spark, path, schema)
     cols = [f.name for f in schema.fields]
     latest = (log.groupBy(*keys)
               .agg(F.max_by(F.struct(*[c for c in cols if c not in keys]), F.col("batch_id")).alias("r")))
@@ -31,7 +39,6 @@ def read_current(spark: SparkSession, path: str, schema: T.StructType, keys: lis
 
 
 
-
 def compact(spark: SparkSession, path: str, schema: T.StructType, keys: list[str], out: str) -> DataFrame:
     """Write the current table of a changelog to ``out`` as one plain table.
 

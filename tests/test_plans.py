@@ -20,9 +20,9 @@ def test_resample_reads_only_needed_columns(spark, sf_dir):
     assert "received_at" not in scan.split("ReadSchema")[1]
 
 
-def test_resample_aggregates_map_side(spark, sf_dir):
+def test_prints_are_shuffled_once(spark, sf_dir):
     plan = _plan(market.resample_ticks(spark, sf_dir))
-    assert plan.count("HashAggregate") + plan.count("SortAggregate") + plan.count("ObjectHashAggregate") >= 2
+    assert plan.count("Exchange ") == 1
 
 
 def test_joint_frame_has_no_python(spark, sf_dir):

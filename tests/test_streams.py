@@ -9,7 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from barwise.plans import market
+from barwise.operators import ingest, resample
+from barwise.plans import market, streams
 from barwise.sources.tables import read_stream
 from barwise.streaming import advice, candles
 from tests.frames import diff_rows, rows_of
@@ -39,23 +40,30 @@ def _arrive(folder: str, files: list[str]) -> None:
         os.symlink(f, os.path.join(folder, os.path.basename(f)))
 
 
-def test_stream_candles_restart_equals_batch(spark, sf_dir):
-    _, files = _split(os.path.join(sf_dir, "ticks.parquet"), "ticks", 4)
-    inbox = _staged(files, 2)
+@pytest.mark.parametrize("order", [[0, 1, 2, 3], [3, 1, 0, 2]])
+def test_stream_candles_equal_batch_in_any_order(spark, sf_dir, order):
+    """Late prints count however late they come; half the files arrive after a restart."""
+    source = os.path.join(sf_dir, "ticks.parquet")
+    _, files = _split(source, "ticks", 4)
+    files = [files[i] for i in order]
+    inbox = _staged(files, 1)
     root = tempfile.mkdtemp(prefix="barwise-sc-")
-    table, ck = f"{root}/table", f"{root}/ck"
-    q = candles.start_candle_stream(read_stream(spark, inbox, "ticks", max_files=1), table, ck)
-    q.awaitTermination()
-    _arrive(inbox, files[2:])
-    q = candles.start_candle_stream(read_stream(spark, inbox, "ticks", max_files=1), table, ck)
-    q.awaitTermination()
-    got = candles.read_candles(spark, table).toPandas()
-    from barwise.operators import ingest, resample
-    want = resample.resample_ticks(ingest.clean_ticks(spark.read.parquet(os.path.join(sf_dir, "ticks.parquet")))[0],
-                                   1, ["exchange", "asset", "currency"]).toPandas()
+    for arriving in ([], files[1:2], files[2:]):
+        _arrive(inbox, arriving)
+        candles.start_candle_stream(read_stream(spark, inbox, "ticks", max_files=1), root, f"{root}/ck").awaitTermination()
+    got = candles.read_candles(spark, root).toPandas()
+    clean = ingest.clean_ticks(spark.read.parquet(source))[0]
+    want = resample.resample_ticks(clean, 1, ["exchange", "asset", "currency"]).toPandas()
     assert not diff_rows(rows_of(got), rows_of(want))
 
 
+def test_streams_read_tables_stored_as_folders(spark, sf_dir, tmp_path):
+    os.makedirs(tmp_path / "ticks.parquet")
+    os.symlink(os.path.join(sf_dir, "ticks.parquet"), tmp_path / "ticks.parquet" / "part-0.parquet")
+    got = streams.stream_candles(spark, str(tmp_path))
+    assert got.agg(F.sum("trades")).first()[0] == market.clean_ticks(spark, sf_dir).count()
+
+
 def test_stream_drawdown_equals_batch(spark, sf_dir):
     _, files = _split(os.path.join(sf_dir, "ticks.parquet"), "ticks", 3)
     inbox = _staged(files, 1)
@@ -74,7 +82,7 @@ def _batch_advice(spark, path: str, n: int = 5):
     import pandas as pd
     from decimal import ROUND_CEILING, Decimal
     from barwise.operators.ingest import candle_reason
-    pdf = spark.read.parquet(path).where(candle_reason().isNull()).toPandas().sort_values("candle_id", kind="stable")
+    pdf = spark.read.parquet(path).where(candle_reason().isNull()).coalesce(1).toPandas()  # in file order
     out = []
     for key, g in pdf.groupby(["exchange", "asset", "currency"], sort=False):
         last, window, count = None, [], 0
@@ -105,3 +113,4 @@ def test_stream_advice_restart_equals_brute_force(spark, sf_dir):
     got = spark.read.schema(advice.OUTPUT).parquet(table).toPandas()
     want = _batch_advice(spark, src)
     assert not diff_rows(rows_of(got), rows_of(want))
+    assert not diff_rows(rows_of(streams.stream_advice_batch(spark, sf_dir).toPandas()), rows_of(want))
