@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from barwise.functions.columns import col
+from barwise.functions.json import json_object
+
 # The advice words a strategy may answer with.
 ADVICE_WORDS = ["long", "short", "hold"]
 
@@ -12,10 +15,6 @@ ADVICE_WORDS = ["long", "short", "hold"]
 ADVICE_KEYS = ["advice", "action"]
 
 
-def _col(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
 def parse_response(c: str | Column) -> tuple[Column, Column]:
     """(advice, extras) of a raw strategy answer.
 
@@ -25,8 +24,8 @@ def parse_response(c: str | Column) -> tuple[Column, Column]:
     none). Advice is NULL unless it is exactly one of the advice words: case
     and white space matter.
     """
-    raw = _col(c)
-    obj = F.from_json(raw, "map<string,variant>")
+    raw = col(c)
+    obj = F.try_variant_get(json_object(raw), "$", "map<string,variant>")
 
     def key(name: str) -> Column:
         return F.try_variant_get(F.element_at(obj, F.lit(name)), "$", "string")

@@ -9,27 +9,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barwise.functions.json import json_number, json_object
+
 # Defaults of the MACD strategy: EMA spans and the histogram thresholds.
 MACD_DEFAULTS = {"short": 10, "long": 21, "signal": 9}
 THRESHOLD_DEFAULTS = {"up": 0.025, "down": -0.025, "persistence": 1}
 DEFAULT_HISTORY = 200
 
 
-def json_object(c: str | Column) -> Column:
-    """The text parsed as JSON when it is a JSON object, else NULL."""
-    v = F.try_parse_json(F.col(c) if isinstance(c, str) else c)
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
-
-
-def json_number(obj: Column, path: str) -> Column:
-    """A number at ``path``, written as a number or a numeric string; NULL otherwise."""
-    direct = F.try_variant_get(obj, path, "double")
-    return F.when(F.isnan(direct), None).otherwise(direct)
-
-
 def whole_at_least_one(x: Column, default: int) -> Column:
-    ok = x.isNotNull() & (x >= 1) & (x == F.floor(x))
-    return F.when(ok, x.cast("int")).otherwise(F.lit(default))
+    """A whole number from 1 on, as a double so that no setting is too large, or the default."""
+    return F.when((x >= 1) & (x == F.rint(x)), x).otherwise(F.lit(float(default)))
 
 
 def macd_params(params: str = "params") -> list[Column]:
@@ -44,8 +34,8 @@ def threshold_params(params: str = "params") -> list[Column]:
     up = F.coalesce(json_number(obj, "$.thresholds.up"), F.lit(THRESHOLD_DEFAULTS["up"]))
     down = F.coalesce(json_number(obj, "$.thresholds.down"), F.lit(THRESHOLD_DEFAULTS["down"]))
     p = json_number(obj, "$.thresholds.persistence")
-    p_ok = p.isNotNull() & (p == F.floor(p))
-    persistence = F.greatest(F.when(p_ok, p.cast("int")).otherwise(F.lit(THRESHOLD_DEFAULTS["persistence"])), F.lit(1))
+    whole = F.when(p == F.rint(p), p).otherwise(F.lit(float(THRESHOLD_DEFAULTS["persistence"])))
+    persistence = F.greatest(whole, F.lit(1.0))
     return [up.alias("up"), down.alias("down"), persistence.alias("persistence")]
 
 
@@ -61,15 +51,9 @@ def trim_warmup(candles: DataFrame, history: Column, key: str = "run_id") -> Dat
             .where(F.col("candle_index") > h))
 
 
-def ema(x: np.ndarray, span: int) -> np.ndarray:
+def ema(x: np.ndarray, span: float) -> np.ndarray:
     """Exponential moving average seeded with the first value: e += a * (x - e), a = 2 / (span + 1)."""
-    a = 2.0 / (span + 1.0)
-    out = np.empty(len(x))
-    e = float("nan")
-    for i, v in enumerate(x):
-        e = v if i == 0 else e + a * (v - e)
-        out[i] = e
-    return out
+    return pd.Series(x).ewm(span=span, adjust=False).mean().to_numpy()
 
 
 MACD_SCHEMA = T.StructType([T.StructField("run_id", T.LongType()), T.StructField("ts", T.TimestampType()),
@@ -81,7 +65,7 @@ MACD_SCHEMA = T.StructType([T.StructField("run_id", T.LongType()), T.StructField
 def _macd_group(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values("ts", kind="stable")
     close = pdf["close"].to_numpy(dtype=float)
-    s, lg, sg = (int(pdf[c].iloc[0]) for c in ("span_short", "span_long", "span_signal"))
+    s, lg, sg = (float(pdf[c].iloc[0]) for c in ("span_short", "span_long", "span_signal"))
     es, el = ema(close, s), ema(close, lg)
     line = es - el
     sig = ema(line, sg)

@@ -127,6 +127,28 @@ class ChecksumStrategy(Strategy):
         return {1: self.LONG, 2: self.SHORT}.get(m, self.HOLD)
 
 
+class TrendStrategy(Strategy):
+    """Follow the move from the window's first close to its last."""
+
+    def __init__(self, n: int):
+        self.n = n
+
+    def window_size(self) -> int:
+        return self.n
+
+    def advice(self, data: np.ndarray):
+        first, last = data[0, 3], data[-1, 3]
+        return self.LONG if last > first else self.SHORT if last < first else self.HOLD
+
+
+class BreakoutStrategy(TrendStrategy):
+    """Act when the last close leaves the range of all earlier candles in the window."""
+
+    def advice(self, data: np.ndarray):
+        last, earlier = data[-1, 3], data[:-1]
+        return self.LONG if last > earlier[:, 1].max() else self.SHORT if last < earlier[:, 2].min() else self.HOLD
+
+
 def _normalise(answer) -> tuple[str | None, str | None]:
     if isinstance(answer, str):
         return (answer if answer in (Strategy.LONG, Strategy.SHORT, Strategy.HOLD) else None), None
@@ -147,20 +169,19 @@ ADVICE_SCHEMA = T.StructType([T.StructField("ts", T.TimestampType()), T.StructFi
 def apply_strategy(candles: DataFrame, strategy: Strategy, keys: list[str], block_rows: int = 50_000) -> DataFrame:
     """Advice of a user strategy for every candle; NULL until its window fills.
 
-    Rows are numbered per series and cut into blocks of ``block_rows``; each
-    block also receives the n - 1 rows before it as context, so one hot
-    series is spread over many Python workers and no window is lost.
+    Rows are numbered per series and cut into blocks of ``block_rows``. Each row also
+    goes to the later blocks whose first windows reach back to it, however many those
+    are, and the blocks are dealt out anew, so one hot series is spread over many tasks.
     """
     from barwise.session import ship_package
     ship_package(candles.sparkSession)
     n = int(strategy.window_size())
     w = Window.partitionBy(*keys).orderBy("ts")
     numbered = candles.select(*keys, "ts", *WINDOW_FIELDS).withColumn("rn", F.row_number().over(w) - 1)
-    block = F.floor(F.col("rn") / block_rows).cast("long")
-    own = numbered.withColumn("block", block).withColumn("context", F.lit(False))
-    spill = (numbered.where((F.col("rn") % block_rows) >= block_rows - (n - 1))
-             .withColumn("block", block + 1).withColumn("context", F.lit(True)))
-    blocks = own.unionByName(spill) if n > 1 else own
+    own = F.floor(F.col("rn") / block_rows)
+    last = F.floor((F.col("rn") + n - 1) / block_rows)
+    blocks = (numbered.withColumn("block", F.explode(F.sequence(own, last)))
+              .withColumn("context", F.col("block") != own).repartition(*keys, "block"))
     schema = T.StructType([*[candles.schema[k] for k in keys], *ADVICE_SCHEMA.fields])
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:

@@ -33,13 +33,13 @@ def write_documents(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
     keep the parsed document, ``quarantined`` rows keep the raw body and a
     reason. Returns the valid documents read back.
     """
-    valid, quarantine = R.parse_documents(raw)
-    both = (valid.withColumn("body", F.lit(None).cast("string")).withColumn("reason", F.lit(None).cast("string"))
-            .withColumn("status", F.lit("valid"))
-            .unionByName(quarantine.withColumn("doc", F.lit(None).cast(valid.schema["doc"].dataType))
-                         .withColumn("status", F.lit("quarantined"))))
-    both.write.mode("overwrite").partitionBy("status").parquet(f"{out}/documents")
-    return spark.read.parquet(f"{out}/documents/status=valid").drop("body", "reason")
+    valid = F.col("reason").isNull()
+    (R.parse_documents(raw)
+     .withColumns({"status": F.when(valid, "valid").otherwise("quarantined"),
+                   "doc": F.when(valid, F.col("doc")), "body": F.when(~valid, F.col("body"))})
+     .write.mode("overwrite").partitionBy("status").parquet(f"{out}/documents"))
+    written = spark.read.parquet(f"{out}/documents")
+    return written.where("status = 'valid'").drop("body", "reason", "status")
 
 
 class ImportedResults:
@@ -156,8 +156,11 @@ def joint_frame(spark: SparkSession, folder: str) -> DataFrame:
     return ImportedResults(spark, folder).joint().select(*JOINT_COLUMNS)
 
 
-def _joint_part(spark: SparkSession, folder: str, cols: list[str], short_ratio: float = 0.0) -> DataFrame:
-    return ImportedResults(spark, folder).joint(short_ratio).select(*KEY, "ts", "trade_pos", *cols)
+def _curve_part(spark: SparkSession, folder: str, cols: list[str], short_ratio: float = 0.0) -> DataFrame:
+    """Equity columns per candle and trade; round trips play no part and would repeat rows."""
+    imp = ImportedResults(spark, folder)
+    frame = joins.join_trades(imp.candles, imp.trades, KEY).join(imp.baselines(), KEY, "left")
+    return equity.equity_curve(frame, KEY, ORDER, short_ratio).select(*KEY, "ts", "trade_pos", *cols)
 
 
 def forward_fill(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,27 +183,27 @@ POSITION_SHORT_RATIO = 0.5
 
 def position_profit(spark: SparkSession, folder: str) -> DataFrame:
     """Per-row strategy profit with half of the budget kept in a short order."""
-    return _joint_part(spark, folder, ["profit"], POSITION_SHORT_RATIO)
+    return _curve_part(spark, folder, ["profit"], POSITION_SHORT_RATIO)
 
 
 def mark_to_market(spark: SparkSession, folder: str) -> DataFrame:
     """Marked strategy balance per imported row."""
-    return _joint_part(spark, folder, ["currentBalance"])
+    return _curve_part(spark, folder, ["currentBalance"])
 
 
 def relative_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Price and balance relative to their starting values."""
-    return _joint_part(spark, folder, ["marketP", "stratP"])
+    return _curve_part(spark, folder, ["marketP", "stratP"])
 
 
 def running_peak(spark: SparkSession, folder: str) -> DataFrame:
     """Running maxima of relative price and relative balance."""
-    return _joint_part(spark, folder, ["marketMax", "stratMax"])
+    return _curve_part(spark, folder, ["marketMax", "stratMax"])
 
 
 def drawdown(spark: SparkSession, folder: str) -> DataFrame:
     """Market and strategy drawdown below their running peaks."""
-    return _joint_part(spark, folder, ["marketDrawdown", "stratDrawdown"])
+    return _curve_part(spark, folder, ["marketDrawdown", "stratDrawdown"])
 
 
 def monthly_endpoints(spark: SparkSession, folder: str) -> DataFrame:
@@ -315,18 +318,40 @@ EXPORT_REPORT_COLUMNS = ["result_id", "run_id", *MARKET, "candle_size", "startTi
                          "balance", "profit", "relativeProfit", "startPrice", "startBalance", "trades"]
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
+def replace_results(new: DataFrame, results: DataFrame, path: str) -> None:
+    """Put the rows of ``results`` (result_id, exchange, asset) into the table at ``path``, partitioned by market.
+
+    All earlier rows of these results go, also those without a successor; other
+    results of the same markets stay. The new partitions are staged before they
+    replace the old ones, since they are partly read from them.
+    """
+    spark, combined = new.sparkSession, new
+    if _exists(spark, path):
+        old = (spark.read.schema(new.schema).parquet(path).select(*new.columns)
+               .join(results.select("exchange", "asset").distinct(), ["exchange", "asset"], "left_semi")
+               .join(results, KEY, "left_anti"))
+        combined = new.unionByName(old)
+    staged = fresh_path(spark, "export-staged")
+    combined.write.parquet(staged)
+    (spark.read.schema(new.schema).parquet(staged).repartition("exchange", "asset")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("exchange", "asset").parquet(path))
+
+
 def export_tables(imp: ImportedResults, out: str, include: tuple[str, ...] = EXPORT_TABLES) -> dict[str, str]:
-    """Write the chosen result tables to ``<out>/<table>``, partitioned by
-    exchange and asset (and result, so a rerun replaces only its own rows)."""
-    market = imp.reports.select(*KEY, "exchange", "asset")
-    tables = {"report": imp.reports,
-              "joint": imp.joint().select(*JOINT_COLUMNS).join(market, KEY),
-              "monthly": imp.monthly().join(market, KEY)}
-    paths = {}
-    for name in include:
-        paths[name] = f"{out}/{name}"
-        (tables[name].write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("exchange", "asset", "result_id").parquet(paths[name]))
+    """Write the chosen result tables to ``<out>/<table>``, replacing earlier rows of the same results."""
+    results = imp.reports.select(*KEY, "exchange", "asset")
+    tables = {"report": lambda: imp.reports,
+              "joint": lambda: imp.joint().select(*JOINT_COLUMNS).join(results, KEY),
+              "monthly": lambda: imp.monthly().join(results, KEY)}
+    paths = {name: f"{out}/{name}" for name in include}
+    for name, path in paths.items():
+        replace_results(tables[name](), results, path)
     return paths
 
 
@@ -335,8 +360,8 @@ def read_export(spark: SparkSession, path: str, schema, columns: list[str]) -> D
     return spark.read.schema(schema).parquet(path).select(*columns)
 
 
-def export_results(spark: SparkSession, folder: str) -> DataFrame:
-    """Export report, joint and monthly tables and return the report read back."""
+def export_results(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Export report, joint and monthly tables to ``out`` and return the report read back."""
     imp = ImportedResults(spark, folder)
-    paths = export_tables(imp, fresh_path(spark, "export"))
+    paths = export_tables(imp, out or fresh_path(spark, "export"))
     return read_export(spark, paths["report"], imp.reports.schema, EXPORT_REPORT_COLUMNS)

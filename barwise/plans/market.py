@@ -157,29 +157,35 @@ def apply_strategy(spark: SparkSession, folder: str) -> DataFrame:
 def apply_strategies(spark: SparkSession, folder: str) -> DataFrame:
     """Every registered checksum strategy, each with its own window, on hourly store candles.
 
-    The registry is small and fixed: its rows become literals, so the candles
-    are sorted once per market and every strategy's advice comes out of the
-    same window operator, without joining candles to strategies.
+    Candles are sorted once per market. Each distinct window size gives one advice per
+    candle, which then joins all strategies of that size.
     """
-    from barwise.plans.runs import registry_rows
-    reg = registry_rows(read_table(spark, folder, "strategies"))
+    from barwise.plans.runs import usable_checksums, window_sizes
+    registry = usable_checksums(read_table(spark, folder, "strategies"))
     hourly = resample.resample_candles(clean_candles(spark, folder), HOUR, MARKET)
-    if not reg:
-        return hourly.select(F.lit(None).cast("string").alias("strategy"), F.lit(None).cast("int").alias("window_size"),
-                             F.lit(None).cast("int").alias("protocol_version"), *MARKET, "ts",
-                             F.lit(None).cast("string").alias("advice")).limit(0)
     w = Window.partitionBy(*MARKET).orderBy("ts")
     df = strategies.row_total(hourly).withColumn("_rn", F.row_number().over(w))
-    sizes = sorted({r["window_size"] for r in reg})
-    for s in sizes:
-        df = df.withColumn(f"_t{s}", F.sum("row_total").over(w.rowsBetween(1 - s, Window.currentRow)))
-    for s in sizes:
-        df = df.withColumn(f"_a{s}", F.when(F.col("_rn") >= s, strategies.checksum_word(F.col(f"_t{s}"))))
-    tagged = F.array(*[F.struct(F.lit(r["name"]).alias("strategy"), F.lit(r["window_size"]).alias("window_size"),
-                                F.lit(r["protocol_version"]).cast("int").alias("protocol_version"),
-                                F.col(f"_a{r['window_size']}").alias("advice")) for r in reg])
-    return df.select(*MARKET, "ts", F.inline(tagged)).select("strategy", "window_size", "protocol_version", *MARKET,
-                                                              "ts", "advice")
+
+    def advised(n: int):
+        total = F.sum("row_total").over(w.rowsBetween(1 - n, Window.currentRow))
+        return F.struct(F.lit(n).alias("window_size"),
+                        F.when(F.col("_rn") >= n, strategies.checksum_word(total)).alias("advice"))
+
+    sizes = window_sizes(registry) or [1]
+    return (df.withColumn("_by_size", F.array(*map(advised, sizes))).select(*MARKET, "ts", F.inline("_by_size"))
+            .join(registry, "window_size")
+            .select("strategy", "window_size", "protocol_version", *MARKET, "ts", "advice"))
+
+
+# User code that is served by name.
+SERVED = {"dummy": strategies.ChecksumStrategy(5), "trend": strategies.TrendStrategy(12),
+          "breakout": strategies.BreakoutStrategy(20)}
+
+
+def named_strategy_advice(spark: SparkSession, folder: str) -> DataFrame:
+    """Several user-written strategies, each with its own window, on hourly store candles."""
+    hourly = resample.resample_candles(clean_candles(spark, folder), HOUR, MARKET)
+    return strategies.apply_named_strategies(hourly, SERVED, MARKET).drop("extras")
 
 
 def advice_latency_percentiles(spark: SparkSession, folder: str) -> DataFrame:

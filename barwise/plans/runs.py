@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barwise.functions.json import json_object
 from barwise.operators import equity, indicators, monthly, ranges, reports, resample, strategies, trades
 from barwise.operators.ingest import clean_candles
 from barwise.session import fresh_path, shared_dir
@@ -22,17 +23,17 @@ from barwise.sources.tables import MARKET, read_table
 KEY = ["run_id"]
 MACD_NAME = "MACD"
 CHECKSUM_KIND = "checksum"
-# Largest registry the jobs read to the driver; the registry is a small, fixed table.
-REGISTRY_LIMIT = 10_000
 
 
-def registry_rows(strategies_df: DataFrame) -> list:
-    """The usable checksum strategies of the (small, fixed) registry."""
-    rows = (strategies_df.where((F.col("kind") == CHECKSUM_KIND) & (F.col("window_size") >= 1))
-            .select("name", "window_size", "protocol_version").limit(REGISTRY_LIMIT + 1).collect())
-    if len(rows) > REGISTRY_LIMIT:
-        raise ValueError("strategy registry is larger than expected")
-    return rows
+def usable_checksums(registry: DataFrame) -> DataFrame:
+    """Checksum strategies with a window: strategy, window_size, protocol_version."""
+    return (registry.where((F.col("kind") == CHECKSUM_KIND) & (F.col("window_size") >= 1))
+            .select(F.col("name").alias("strategy"), "window_size", "protocol_version"))
+
+
+def window_sizes(registry: DataFrame) -> list[int]:
+    """The distinct window sizes, each of which needs a window frame of its own."""
+    return sorted(r.window_size for r in registry.select("window_size").distinct().collect())
 
 
 def pull_run_candles(resolved: DataFrame, candles: DataFrame) -> DataFrame:
@@ -97,16 +98,15 @@ class Backtests:
 
     @cached_property
     def checksum_runs(self) -> DataFrame:
-        reg = self.strategies.where((F.col("kind") == CHECKSUM_KIND) & (F.col("window_size") >= 1))
         return (self.runs.select("run_id", "strategy")
-                .join(reg.select(F.col("name").alias("strategy"), "window_size"), "strategy"))
+                .join(usable_checksums(self.strategies).select("strategy", "window_size"), "strategy"))
 
     def unknown_strategy_runs(self) -> DataFrame:
         names = self.strategies.select(F.col("name").alias("strategy"))
         return self.runs.join(names, "strategy", "left_anti").select("run_id", "strategy")
 
     def checksum_advice(self) -> DataFrame:
-        sizes = [r["window_size"] for r in registry_rows(self.strategies)]
+        sizes = window_sizes(self.checksum_runs)
         df = self.pulled.join(self.checksum_runs, KEY)
         return strategies.checksum_advice_by_size(df, KEY, "window_size", sizes)
 
@@ -229,7 +229,7 @@ def validation_flags(bt: Backtests) -> DataFrame:
            .select("run_id", "bad_bounds",
                    F.coalesce(F.col("date_start") >= F.col("date_end"), F.lit(False)).alias("inverted"),
                    F.col("_known").isNull().alias("unknown_strategy"),
-                   indicators.json_object("params").isNull().alias("bad_params"),
+                   json_object("params").isNull().alias("bad_params"),
                    F.col("_unmatched").isNotNull().alias("unmatched"),
                    F.coalesce(bad_costs, F.lit(False)).alias("bad_costs")))
     flags = ["bad_bounds", "inverted", "unknown_strategy", "bad_params", "unmatched", "bad_costs"]
@@ -254,7 +254,7 @@ def check_strategy_registry(spark: SparkSession, folder: str) -> DataFrame:
     window_ok = (F.col("kind") == "native") | (F.col("window_size").isNotNull() & (F.col("window_size") >= 1))
     out = s.select("name", "kind", F.coalesce(window_ok, F.lit(False)).alias("window_ok"),
                    F.coalesce(F.col("protocol_version") == 1, F.lit(False)).alias("protocol_ok"),
-                   indicators.json_object("params").isNotNull().alias("params_ok"))
+                   json_object("params").isNotNull().alias("params_ok"))
     return out.withColumn("usable", F.col("window_ok") & F.col("protocol_ok") & F.col("params_ok"))
 
 
@@ -267,11 +267,9 @@ def trailing_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Each run candle's full window of its strategy's last n candles."""
     bt = Backtests(spark, folder)
     reg = bt.strategies.where(F.col("window_size") >= 1).select(F.col("name").alias("strategy"), "window_size")
-    sizes = [r["window_size"] for r in reg.limit(REGISTRY_LIMIT).collect()]
-    if not sizes:
-        return bt.pulled.select("run_id", "ts", F.array().alias("window")).limit(0)
-    df = bt.pulled.join(bt.runs.select("run_id", "strategy").join(reg, "strategy"), KEY)
-    return strategies.trailing_windows(df, KEY, "window_size", max(sizes)).select("run_id", "ts", "window")
+    used = bt.runs.select("run_id", "strategy").join(reg, "strategy").select("run_id", "window_size")
+    largest = used.agg(F.max("window_size")).first()[0] or 1
+    return strategies.trailing_windows(bt.pulled.join(used, KEY), KEY, "window_size", largest).select("run_id", "ts", "window")
 
 
 def trim_warmup(spark: SparkSession, folder: str) -> DataFrame:

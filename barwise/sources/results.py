@@ -8,16 +8,16 @@ that is not JSON, or lacks a ``stratCandles`` array, goes to quarantine.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barwise.functions.columns import safe_div, seconds_between
 from barwise.functions.dates import parse_report_time
+from barwise.functions.json import json_object
 from barwise.sources.tables import MARKET
 
 _S = T.StringType()
-CORRUPT = "_corrupt_record"
 
 # Report fields a result document carries, with the type each becomes.
 REPORT_FIELDS = [
@@ -41,7 +41,6 @@ BODY = T.StructType([
     T.StructField("trades", T.ArrayType(_struct("date", "action", "price", "amount", "balance")), True),
     T.StructField("roundtrips", T.ArrayType(_struct("entryAt", "exitAt", "entryBalance", "exitBalance")), True),
     T.StructField("performanceReport", _struct(*[n for n, _ in REPORT_FIELDS]), True),
-    T.StructField(CORRUPT, _S, True),
 ])
 
 KEY = ["result_id"]
@@ -55,22 +54,23 @@ def _epoch(c: str):
     return F.timestamp_seconds(F.col(c).try_cast("double").cast("long"))
 
 
-def parse_documents(results: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid, quarantine): parsed documents with their keys, and rejected raw rows.
+def _document(body: Column) -> Column:
+    """The sections of a result body; one that is missing or of the wrong type is NULL."""
+    sections = [F.try_variant_get(body, f"$.{field.name}", field.dataType.simpleString()).alias(field.name)
+                for field in BODY.fields]
+    return F.struct(*sections)
 
-    Exact repeated rows count once. A valid document is a JSON object with a
-    ``stratCandles`` array.
+
+def parse_documents(results: DataFrame) -> DataFrame:
+    """Each distinct result with its parsed ``doc`` and the ``reason`` to reject it, NULL for a valid one.
+
+    A valid document is one JSON object with a ``stratCandles`` array. Exact repeated
+    rows count once.
     """
-    docs = results.dropDuplicates(["result_id"])
-    parsed = docs.withColumn("doc", F.from_json("body", BODY, {"mode": "PERMISSIVE",
-                                                               "columnNameOfCorruptRecord": CORRUPT}))
-    ok = F.col("doc").isNotNull() & F.col(f"doc.{CORRUPT}").isNull() & F.col("doc.stratCandles").isNotNull()
-    valid = parsed.where(ok).select("result_id", "run_id", *MARKET, "candle_size", "received_at", "doc")
-    quarantine = (parsed.where(~ok)
-                  .select("result_id", "run_id", *MARKET, "candle_size", "received_at", "body",
-                          F.when(F.col("doc").isNull() | F.col(f"doc.{CORRUPT}").isNotNull(), "not a JSON object")
-                          .otherwise("no stratCandles array").alias("reason")))
-    return valid, quarantine
+    parsed = results.dropDuplicates(["result_id"]).withColumn("_body", json_object("body"))
+    reason = (F.when(F.col("_body").isNull(), "not a JSON object")
+              .when(F.col("doc.stratCandles").isNull(), "no stratCandles array"))
+    return parsed.withColumn("doc", _document(F.col("_body"))).withColumn("reason", reason).drop("_body")
 
 
 def result_candles(docs: DataFrame) -> DataFrame:
