@@ -68,7 +68,7 @@ def risk_metrics(roundtrips: DataFrame, report: DataFrame, keys: list[str]) -> D
           .agg(F.count(F.lit(1)).alias("roundtrips"),
                F.sum(seconds_between("entryAt", "exitAt")).alias("in_trades"),
                F.stddev_samp("p").alias("sd"),
-               F.avg(F.pow(F.least(F.col("p"), F.lit(0.0)), 2)).alias("msq")))
+               F.avg(F.when(F.col("p") < 0, F.col("p") * F.col("p")).when(F.col("p") >= 0, 0.0)).alias("msq")))
     j = report.join(rt, keys, "left")
     n = F.coalesce(F.col("roundtrips"), F.lit(0))
     rf = F.coalesce(F.col("risk_free"), F.lit(DEFAULT_RISK_FREE))

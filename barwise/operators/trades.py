@@ -35,11 +35,34 @@ def advice_to_trades(advised: DataFrame, keys: list[str], next_ts: str = "next_t
 
 
 def cost_factor(runs: DataFrame) -> Column:
-    """k = 1 - (fee + slippage) / 100, with the fee of the chosen side."""
+    """k = 1 - (fee + slippage) / 100, the share of a trade's value left after costs."""
+    fee, slippage = cost_percents()
+    return F.lit(1.0) - (fee + slippage) / F.lit(100.0)
+
+
+def cost_percents() -> tuple[Column, Column]:
+    """Fee of the chosen side and slippage, in percent of the value traded."""
     fee = F.coalesce(F.when(F.col("fee_using") == "taker", F.col("fee_taker")).otherwise(F.col("fee_maker")),
                      F.lit(DEFAULT_FEE))
-    slip = F.coalesce(F.col("slippage"), F.lit(DEFAULT_SLIPPAGE))
-    return F.lit(1.0) - (fee + slip) / F.lit(100.0)
+    return fee, F.coalesce(F.col("slippage"), F.lit(DEFAULT_SLIPPAGE))
+
+
+def trade_costs(ledger: DataFrame, settings: DataFrame, key: str = "run_id") -> DataFrame:
+    """Trades, fees and slippage paid per run of ``settings``; zeros for a run without trades.
+
+    Both are charged on the value traded before costs: what a sell brings in, and what a
+    buy spends, which is the proceeds of the sell before it or the opening currency.
+    """
+    w = Window.partitionBy(key).orderBy("ts")
+    fee, slippage = cost_percents()
+    s = settings.select(key, fee.alias("fee"), slippage.alias("slip"),
+                        F.coalesce("currency0", F.lit(DEFAULT_CURRENCY0)).alias("currency0"))
+    value = F.when(F.col("action") == "sell", F.col("amount") * F.col("price")).otherwise(
+        F.coalesce("spent", "currency0"))
+    paid = (ledger.withColumn("spent", F.lag("balance").over(w)).join(s, key).withColumn("value", value)
+            .groupBy(key).agg(F.count("*").alias("trades"), F.sum(F.col("value") * F.col("fee") / 100).alias("fees"),
+                              F.sum(F.col("value") * F.col("slip") / 100).alias("slippage")))
+    return s.select(key).join(paid, key, "left").na.fill(0)
 
 
 def trade_ledger(trades: DataFrame, settings: DataFrame, key: str = "run_id") -> DataFrame:

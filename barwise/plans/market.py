@@ -75,6 +75,22 @@ def discover_ranges(spark: SparkSession, folder: str) -> DataFrame:
     return ranges.discover_ranges(clean_candles(spark, folder))
 
 
+def backfill_candles(spark: SparkSession, folder: str) -> DataFrame:
+    """The candle store with its missing minutes built from trade prints, written as a new table."""
+    store = ingest_candles(spark, folder).drop("candle_id")
+    built = resample.resample_ticks(ingest_ticks(spark, folder), 1, MARKET)
+    missing = built.join(store.select(*MARKET, "ts"), [*MARKET, "ts"], "left_anti")
+    complete = store.withColumn("source", F.lit("store")).unionByName(missing.withColumn("source", F.lit("ticks")))
+    return write_table(spark, complete, fresh_path(spark, "completed-candles"))
+
+
+def scan_candles(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly candles of every catalogued market within the first range that the catalog lists for it."""
+    first = ranges.first_ranges(ranges.catalog_ranges(read_table(spark, folder, "datasets")))
+    inside = clean_candles(spark, folder).join(first, MARKET).where("ts >= range_from and ts < range_to")
+    return resample.resample_candles(inside, HOUR, MARKET, with_vwp=False)
+
+
 def catalog_store_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Minutes the latest catalog snapshot and the store cover, alone or together."""
     return ranges.catalog_store_diff(read_table(spark, folder, "datasets"), clean_candles(spark, folder))

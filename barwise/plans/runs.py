@@ -310,6 +310,58 @@ def pair_roundtrips(spark: SparkSession, folder: str) -> DataFrame:
     return Backtests(spark, folder).roundtrips
 
 
+def run_trade_costs(spark: SparkSession, folder: str) -> DataFrame:
+    """Fees and slippage that each reported run pays over its trades."""
+    bt = Backtests(spark, folder)
+    reported = bt.curve.select(*KEY).distinct()
+    return trades.trade_costs(bt.ledger, bt.settings.join(reported, KEY, "left_semi"))
+
+
+SWEEP_SHORT, SWEEP_LONG = (5, 10, 15), (21, 30, 40)
+
+
+class Sweep(Backtests):
+    """MACD backtests of every pair of short and long spans over whole candle series.
+
+    ``candles`` holds one series per market; each pair of a market becomes a run with
+    default settings, so all stages of the backtest pipeline apply as they are.
+    """
+
+    def __init__(self, candles: DataFrame, minutes: int):
+        pairs = F.array(*[F.struct(F.lit(a).alias("short"), F.lit(b).alias("long"))
+                          for a in SWEEP_SHORT for b in SWEEP_LONG])
+        params = F.to_json(F.struct("short", "long"))
+        settings = {"candle_size": "int", "history": "int", "fee_maker": "double", "fee_taker": "double",
+                    "fee_using": "string", "slippage": "double", "asset0": "double", "currency0": "double",
+                    "risk_free": "double"}
+        self.runs = self._cut(
+            candles.select(*MARKET).distinct().select(*MARKET, F.inline(pairs))
+            .withColumns({"run_id": F.xxhash64(*MARKET, "short", "long"), "strategy": F.lit(MACD_NAME), "params": params})
+            .withColumns({name: F.lit(None).cast(kind) for name, kind in settings.items()})
+            .withColumn("candle_size", F.lit(minutes)))
+        self.series = candles
+
+    @cached_property
+    def pulled(self) -> DataFrame:
+        return self._cut(self.series.join(self.runs.select("run_id", *MARKET), MARKET)
+                         .select("run_id", "ts", "open", "high", "low", "close", "volume", "trades").repartition(*KEY))
+
+    @cached_property
+    def advice(self) -> DataFrame:
+        return self.signals().select("run_id", "ts", "advice")
+
+
+def macd_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Return, drawdown and risk of a grid of MACD settings on every market's hourly candles."""
+    from barwise.plans.market import HOUR, resample_ticks
+    sweep = Sweep(resample_ticks(spark, folder), HOUR)
+    curve = sweep._cut(sweep.curve)
+    deepest = curve.groupBy(*KEY).agg(F.min("stratDrawdown").alias("maxDrawdown"))
+    return (sweep.runs.select("run_id", *MARKET, "short", "long").join(sweep.report(curve), KEY).join(deepest, KEY)
+            .select(*MARKET, "short", "long", "relativeProfit", "market", "relativeAlpha", "trades", "exposure",
+                    "sharpe", "maxDrawdown"))
+
+
 EQUITY_COLUMNS = ["run_id", "ts", "close", "action", "amount", "balance", "entryBalance", "exitBalance", "lastAction",
                   "profit", "currentBalance", "marketP", "stratP", "marketMax", "stratMax", "marketDrawdown",
                   "stratDrawdown"]
