@@ -161,7 +161,7 @@ def _learn_weights(cells: dict[str, np.ndarray]) -> np.ndarray:
 
 
 def fit_and_score(docs: DataFrame, held_out: str, doc_id: str = "doc_id", text: str = "text",
-                  block_bytes: int = 8 << 20) -> DataFrame:
+                  block_bytes: int = 5 << 20) -> DataFrame:
     """One row per input row: counts and log10 probabilities of the whole text.
 
     Rows whose boolean column ``held_out`` is true are scored but not learned from. Words
