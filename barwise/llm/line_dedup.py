@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.llm.tables import read_text_table
+from barwise.llm.tables import read_text_table, stored
 
 
 def _lines(text: Column) -> Column:
@@ -18,7 +18,7 @@ def _lines(text: Column) -> Column:
 
 def _key(line: Column) -> Column:
     """Lines are compared without their outer white space; a blank line has no key."""
-    shown = F.trim(F.regexp_replace(line, r"^[\t-\r ]+|[\t-\r ]+$", ""))
+    shown = F.btrim(line, F.lit(" \t\n\v\f\r"))
     return F.when(shown != "", F.xxhash64(shown))
 
 
@@ -49,8 +49,10 @@ def drop_boilerplate(docs: DataFrame, text: str = "text", host: str = "source",
     frame around it, and dropping it is for near-copy detection to decide. Null texts,
     null hosts and empty tables pass through.
     """
-    frames = boilerplate_lines(docs, text, host, max_ratio, min_pages).select(
-        F.col("host").alias("__host"), F.col("boilerplate").alias("__boilerplate"))
+    # Written first, so that Spark knows its size: a small table then reaches the pages
+    # without moving them.
+    frames = stored(boilerplate_lines(docs, text, host, max_ratio, min_pages).select(
+        F.col("host").alias("__host"), F.col("boilerplate").alias("__boilerplate")), "boilerplate")
     lines = _lines(F.col(text))
     rest = F.filter(lines, lambda line: ~F.coalesce(F.array_contains("__boilerplate", _key(line)), F.lit(False)))
     emptied = ~F.exists(rest, lambda line: _key(line).isNotNull())
