@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barwise.llm.tables import WORD, cut, read_text_table, stored
+from barwise.llm.tables import cut, read_text_table, stored
 
 TOLERANCE = 1e-7  # of a source's target
 TOGETHER = 50_000  # documents of one source and size that are ranked in one task
@@ -117,9 +117,10 @@ def mix_sources(docs: DataFrame, weights: DataFrame, doc_id: str = "doc_id", siz
     sizes = cut(docs.groupBy("source_id", "size").agg(F.count("*").alias("n")))
     totals = sizes.groupBy("source_id").agg(F.sum(F.col("n") * F.col("size")).alias("source_size"),
                                             F.sum("n").alias("n_docs"))
-    sources = cut(source_targets(named.join(totals, "source_id"), max_copies)
-                  .select("source_id", "source_size", "n_docs", "target"))
-    rates = cut(_copies_by_size(sizes, sources, max_copies))
+    # Stored tables have a known size, so small ones reach the documents without moving them.
+    sources = stored(source_targets(named.join(totals, "source_id"), max_copies)
+                     .select("source_id", "source_size", "n_docs", "target"), "source-targets")
+    rates = stored(_copies_by_size(sizes, sources, max_copies), "copy-rates")
     part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / TOGETHER))
     rank = F.row_number().over(Window.partitionBy("source_id", "size", "part").orderBy(F.xxhash64("doc_id"), "doc_id"))
     start = F.col("before") + F.col("part") * 0.618  # the parts of a large group start at different points
@@ -141,7 +142,8 @@ def cycled_weights(docs: DataFrame, source: str = "source", cycle: tuple[int, ..
 
 def word_count(text: Column) -> Column:
     """Number of words of a whole text; none for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+    words = F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")
+    return F.size(words).cast("long")
 
 
 def repeat_documents(docs: DataFrame, weights: DataFrame, doc_id: str = "doc_id", text: str = "text",

@@ -14,8 +14,6 @@ _SCHEMAS = {
     "benchmark": "item_id long, text string",
 }
 
-WORD = r"[^\x20\x09-\x0D]+"  # what lies between ASCII white space
-
 
 def read_text_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the text tables, its columns cast to the types used here."""
