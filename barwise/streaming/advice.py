@@ -1,10 +1,10 @@
 """Live checksum advice from the candle stream, with per-market window state.
 
-Candles count in file order: as stored in a file, several files by name. State per market holds the last accepted ts, the number of accepted candles
-and the exact totals of the last n - 1 accepted candles. A candle is accepted
-only when it is later than every accepted candle of its market; repeats,
-revisions and late candles are dropped and change nothing. There is no
-timeout: evicting a market would restart its warm-up.
+Candles count in file order: as stored in a file, several files by name. A candle
+is accepted only when it is later than every accepted candle of its market; repeats,
+revisions and late candles are dropped and change nothing. State per market holds
+the last accepted ts, the number of accepted candles and the exact totals of the last
+n - 1 of them. There is no timeout: evicting a market would restart its warm-up.
 """
 
 from __future__ import annotations
