@@ -79,6 +79,16 @@ def _unpack(blob: pa.Scalar) -> pa.Table:
     return pa.ipc.open_stream(blob.as_buffer()).read_all().combine_chunks()
 
 
+def _pack_counts(counts: np.ndarray) -> bytes:
+    """All lowest bytes first, then all second ones: most counts are small, so this compresses well."""
+    return counts.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpack_counts(blobs: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([np.frombuffer(b, np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
+                           for b in blobs.to_pylist()])
+
+
 def _keys(tokens: Tokens) -> dict[int, np.ndarray]:
     """The distinct words (and the start of a text) and pairs of a block, sorted."""
     return {1: np.union1d(tokens.words, [START]), 2: np.unique(tokens.pairs)}
@@ -94,7 +104,7 @@ def _requests(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.Reco
             mine = training[tokens.text]
             for size, keys in _keys(tokens).items():
                 asked = (tokens.words, tokens.pairs)[size - 1][mine]
-                counts = np.bincount(np.searchsorted(keys, asked), minlength=len(keys)).astype(np.uint32)
+                counts = np.bincount(np.searchsorted(keys, asked), minlength=len(keys))
                 if size == 1:
                     counts[np.searchsorted(keys, START)] = training.sum()
                 part = ((keys >> U64(32)) * U64(parts) >> U64(32)).astype(np.int64)
@@ -105,7 +115,7 @@ def _requests(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.Reco
                     "part": pa.array(part[cuts[:-1]].astype(np.int32)),
                     "block": pa.array([block.as_py()] * (len(cuts) - 1), pa.int64()),
                     "keys": pa.array([raw[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
-                    "counts": pa.array([counts[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())})
+                    "counts": pa.array([_pack_counts(counts[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())})
 
 
 def _add_up(table: pa.Table) -> pa.Table:
@@ -116,14 +126,14 @@ def _add_up(table: pa.Table) -> pa.Table:
     keys = np.zeros((len(raw), 8), np.uint8)
     keys[:, :width] = raw
     found, back = np.unique(keys.view(U64).ravel(), return_inverse=True)
-    counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint32)
+    counts = _unpack_counts(table["counts"])
     sums = np.bincount(back, counts, len(found))
     ends = np.cumsum([len(k) // width for k in table["keys"].to_pylist()])
-    totals = np.split(sums[back].astype(np.uint32), ends[:-1])
+    totals = np.split(sums[back], ends[:-1])
     real = found != START if size == 1 else np.zeros(len(found), bool)
     n = len(table)
     return pa.table({"size": table["size"], "part": table["part"], "block": table["block"],
-                     "totals": pa.array([t.tobytes() for t in totals], pa.binary()),
+                     "totals": pa.array([_pack_counts(t) for t in totals], pa.binary()),
                      "kinds": pa.array([int((sums[real] > 0).sum())] * n, pa.int64()),
                      "tokens": pa.array([int(sums[real].sum())] * n, pa.int64())})
 
@@ -131,7 +141,7 @@ def _add_up(table: pa.Table) -> pa.Table:
 def _corpus_counts(tokens: Tokens, answers: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each token: corpus counts of its pair, of the word and of the one before."""
     answers = answers.sort_by([("size", "ascending"), ("part", "ascending")])
-    totals = np.frombuffer(b"".join(answers["totals"].to_pylist()), np.uint32).astype(float)
+    totals = _unpack_counts(answers["totals"]).astype(float)
     keys = _keys(tokens)
     words, pairs = totals[:len(keys[1])], totals[len(keys[1]):]
     return (pairs[np.searchsorted(keys[2], tokens.pairs)], words[np.searchsorted(keys[1], tokens.words)],
@@ -192,20 +202,20 @@ def fit_and_score(docs: DataFrame, held_out: str, doc_id: str = "doc_id", text:
         before = before - np.where(tokens.before == START, 1, _in_own_text(tokens.before, tokens.text))
         steps = [np.where(c > 0, np.round(2 * np.log2(np.maximum(c, 1) / np.maximum(of, 1))), 1)
                  for c, of in ((pair, before), (word, np.full(len(word), n)))]
-        cases, count = np.unique(np.stack([_bucket(np.maximum(before, 0)), *steps], 1)[mine].astype(np.int64),
-                                 axis=0, return_counts=True)
-        return pa.table({"bucket": cases[:, 0], "pair": cases[:, 1], "word": cases[:, 2], "n": count})
+        # Steps lie between -64 and 64, so a case fits in one number, which sorts much faster than three.
+        case = (_bucket(np.maximum(before, 0)) * 256 + steps[0] + 128) * 256 + steps[1] + 128
+        cases, count = np.unique(case[mine].astype(np.int32), return_counts=True)
+        cases = cases.astype(np.int64)
+        return pa.table({"bucket": cases >> 16, "pair": (cases >> 8 & 255) - 128, "word": (cases & 255) - 128, "n": count})
 
     def with_answers(some: DataFrame):
         return some.groupBy("block").cogroup(answers.groupBy("block"))
 
-    # An eighth of the blocks is plenty for a few dozen weights. Frequencies are told apart
-    # by half powers of two, which bounds the table of cases.
-    some = blocks.select(F.percentile("block", F.lit(0.125))).first()[0] or 0
-    chosen = blocks.filter(F.col("block") <= some)
-    cases = (chosen.groupBy("block").cogroup(answers.filter(F.col("block") <= some).groupBy("block"))
-             .applyInArrow(tabulate, "bucket long, pair long, word long, n long")
-             .groupBy("bucket", "pair", "word").agg(F.sum("n").alias("n"))).toArrow()
+    # Frequencies are told apart by half powers of two, which bounds the table of cases. It is
+    # sorted so that the same texts give the same weights to the last bit.
+    order = [(c, "ascending") for c in ("bucket", "pair", "word")]
+    cases = (with_answers(blocks).applyInArrow(tabulate, "bucket long, pair long, word long, n long")
+             .groupBy("bucket", "pair", "word").agg(F.sum("n").alias("n"))).toArrow().sort_by(order)
     cells = {c: cases[c].to_numpy() for c in ("bucket", "pair", "word", "n")}
     for c in ("pair", "word"):
         cells[c] = np.where(cells[c] > 0, 0.0, np.exp2(cells[c] / 2))

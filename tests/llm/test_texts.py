@@ -139,6 +139,15 @@ def test_likelihoods(spark):
     assert sum(r.score for r in new) > 0.7 * sum(r.base_score for r in new)  # both are negative
 
 
+def test_likelihoods_do_not_depend_on_the_blocks(spark):
+    """Weights come from all texts, so cutting two unlike sources into many blocks changes no score."""
+    draw = random.Random(7)
+    texts = [(i, " ".join(["tick tock"] * 40 if i < 60 else draw.choices("abcdefghij", k=80)), "a") for i in range(120)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, source string").selectExpr("*", "doc_id % 5 = 0 as held")
+    whole, cut = (by_id(lm_scores.fit_and_score(docs, "held", block_bytes=size), "score") for size in (5 << 20, 2000))
+    assert all(cut[i][0] == pytest.approx(whole[i][0], rel=1e-9) for i in whole)
+
+
 def test_toxic_words_are_learned(spark):
     # The insults are made up for the test.
     draw = random.Random(2)
