@@ -1,10 +1,11 @@
 """Tell toxic from ordinary texts by two Kneser-Ney models that share their backoff.
 
-Each class has a model of the words in its texts. Absolute discounting takes a part
-of every word's rate away and hands it to a lower-order distribution, which is
-estimated from what was taken, as Kneser and Ney do. Both classes share it, so a word
-that is rare, or about as usual in either, says nothing about the class. A text is
-judged by the difference of the two log-likelihoods per word.
+Each class has a model of the words in its texts. Absolute discounting takes a part of
+one text off every word's count and hands it to a lower-order distribution, for which a
+word counts by the number of different texts it appears in, as with Kneser and Ney. Both
+classes share it. A text is judged by the difference of the two log-likelihoods per word.
+Every word counts, by how surely its rates in the classes differ: a text has hundreds of
+words that differ by chance, which would otherwise drown a single insult.
 """
 
 from __future__ import annotations
@@ -22,17 +23,15 @@ from barwise.llm.words import (LOWER, NOT_ALNUM, Words, chain, in_small_parts, m
                                text_bytes)
 from barwise.session import ship_package
 
-DISCOUNT = 0.01  # of a class's texts
-LEAST_TEXTS = 3  # or as many texts, if that is more
-OTHER_CLASS = 1.5  # and so many times the rate in the other class
+DISCOUNT = 0.75  # of a text, off the number of texts of a class that have a word
+CLEAR = 40.0  # likelihood-ratio statistic at which a word counts half
 
 
 class ToxicityModel(NamedTuple):
-    """Log-likelihood ratios of the words that stand out in a class, and of any other word."""
+    """Log-likelihood ratios of all words seen in training; others say nothing."""
 
     words: np.ndarray
     ratios: np.ndarray
-    other: float
     slope: float = 1.0
     middle: float = 0.0
 
@@ -43,15 +42,15 @@ def _words(texts: pa.Array) -> Words:
 
 
 def log_ratios(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
-    """Toxic less ordinary log-likelihood per word; without words, as for words that say nothing."""
+    """Toxic less ordinary log-likelihood per word; 0 without words."""
     words = _words(texts)
-    ratios = np.full(len(words.hashes), model.other)
+    ratios = np.zeros(len(words.hashes))
     if len(model.words):
         at = np.minimum(np.searchsorted(model.words, words.hashes), len(model.words) - 1)
         known = model.words[at] == words.hashes
         ratios[known] = model.ratios[at[known]]
     sums = np.concatenate([[0.0], np.cumsum(ratios)])
-    return np.where(words.counts > 0, np.diff(sums[words.first]) / np.maximum(words.counts, 1), model.other)
+    return np.where(words.counts > 0, np.diff(sums[words.first]) / np.maximum(words.counts, 1), 0.0)
 
 
 def _text_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,14 +83,37 @@ def _logistic(x: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> tuple[f
     return slope / scale, -weights[1] / slope * scale
 
 
+def _weighted_ratios(counts: tuple[np.ndarray, np.ndarray], sums: list[float], spare: list[float],
+                     texts: tuple[float, float]) -> np.ndarray:
+    """Log-likelihood ratio per word, from its texts in either class, times its weight."""
+    total = counts[0] + counts[1]
+    known = np.maximum(total, 1)
+    rates = [np.maximum(c - DISCOUNT, 0) / n + s * known / sum(sums) for c, n, s in zip(counts, sums, spare)]
+    surprise = sum(2 * c * np.log(np.maximum(c, 1) / (known * n / sum(texts))) for c, n in zip(counts, texts))
+    weight = surprise ** 2 / (surprise ** 2 + CLEAR ** 2)
+    return np.where(total > 0, weight * np.log(rates[0] / rates[1]), 0.0)
+
+
+def _models(words: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray,
+            texts: tuple[float, float]) -> list[ToxicityModel]:
+    """The model, and what it is for a toxic and for an ordinary text left out of it.
+
+    Judged by a model that knows it, a training text would look far clearer than a new one.
+    """
+    order = np.argsort(words)
+    words, toxic, ordinary = words[order], toxic[order], ordinary[order]
+    sums = [max(c.sum(), 1) for c in (toxic, ordinary)]
+    spare = [max(DISCOUNT * np.count_nonzero(c), 1) / n for c, n in zip((toxic, ordinary), sums)]
+    return [ToxicityModel(words, _weighted_ratios(counts, sums, spare, texts)) for counts in (
+        (toxic, ordinary), (np.maximum(toxic - 1, 0), ordinary), (toxic, np.maximum(ordinary - 1, 0)))]
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
                  toxic: str = "toxic", most_labels: int = 50_000) -> ToxicityModel | None:
     """Fit both models on the texts of ``docs`` that ``labels`` marks 0 or 1.
 
     At most ``most_labels`` labels are used, chosen by a hash of their id; that bounds
-    the table sent to the executors. Few words can stand out in a class (at most the
-    words of an average text / DISCOUNT), so the model is small. None without toxic or
-    without ordinary texts.
+    the table of words sent to the executors. None without toxic or without ordinary texts.
     """
     ship_package(docs.sparkSession)
     sample = (labels.select(labels[doc_id].alias("id"), labels[toxic].cast("double").alias("toxic"))
@@ -104,25 +126,24 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", tex
         return None
 
     counts = (texts.mapInArrow(_text_counts, "word long, toxic long, ordinary long").groupBy("word")
-              .agg((F.sum("toxic") / n["toxic"]).alias("t"), (F.sum("ordinary") / n["ordinary"]).alias("o")))
-    shared = OTHER_CLASS * F.least("t", "o")
-    kept = counts.select("word", "t", "o", *[
-        F.least(c, shared + max(DISCOUNT, LEAST_TEXTS / n[name])).alias(f"{c}_taken")
-        for c, name in (("t", "toxic"), ("o", "ordinary"))]).cache()
-    s = kept.agg(*[F.sum(c).alias(c) for c in ("t", "o", "t_taken", "o_taken")]).first()
-    lower = (F.col("t_taken") / s["t_taken"] + F.col("o_taken") / s["o_taken"]) / 2
-    p_toxic = (F.col("t") - F.col("t_taken") + s["t_taken"] * lower) / s["t"]
-    p_ordinary = (F.col("o") - F.col("o_taken") + s["o_taken"] * lower) / s["o"]
-    standing_out = (kept.filter("t > t_taken or o > o_taken")
-                    .select("word", F.log(p_toxic / p_ordinary).alias("ratio")).toPandas())
-    kept.unpersist()
-    words = standing_out["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(words)
-    model = ToxicityModel(words[order], standing_out["ratio"].to_numpy(float)[order],
-                          float(np.log(s["t_taken"] / s["t"] * s["o"] / s["o_taken"])))
-
-    by_ratio = (texts.select(F.round(_ratio(texts, model, "text"), 4).alias("x"), "toxic")
-                .groupBy("x").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary"))).toPandas()
+              .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))).toArrow()
+    model, without_toxic, without_ordinary = _models(
+        counts["word"].to_numpy().view(np.uint64), *(counts[c].to_numpy().astype(float) for c in ("toxic", "ordinary")),
+        (n["toxic"], n["ordinary"]))
+    left_out = docs.sparkSession.sparkContext.broadcast((without_ordinary, without_toxic))
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            low = 0
+            for part in small_parts(batch.column(0)):
+                toxic = batch.column(1).slice(low, len(part))
+                low += len(part)
+                ordinary_x, toxic_x = (log_ratios(part, m) for m in left_out.value)
+                x = np.where(toxic.to_numpy() > 0, toxic_x, ordinary_x)
+                yield pa.RecordBatch.from_arrays([pa.array(x), toxic], ["x", "toxic"])
+
+    by_ratio = (texts.mapInArrow(judge, "x double, toxic double").groupBy(F.round("x", 4).alias("x"))
+                .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary"))).toPandas()
     slope, middle = _logistic(*(by_ratio[c].to_numpy(float) for c in ("x", "toxic", "ordinary")))
     return model._replace(slope=slope, middle=middle)
 

@@ -161,3 +161,16 @@ def test_toxic_words_are_learned(spark):
     assert all((got[i][0] >= 0.5) == (i % 4 == 0) for i in range(120, 200))
     assert got[900][0] == got[901][0] < 0.5 <= got[902][0]
     assert toxicity.fit_toxicity(docs, labels.filter("toxic = 0")) is None
+
+
+def test_rare_insults_count(spark):
+    """A hundred insults, each in 1% of the toxic texts. They are made up for the test."""
+    draw = random.Random(4)
+    plain = [f"w{i}" for i in range(500)]
+    texts = [(i, " ".join(draw.choices(plain, k=20) + ([f"insult{i // 4 % 100}"] if i % 4 == 0 else [])), "a")
+             for i in range(4000)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, source string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(3600)], "doc_id long, toxic int")
+    got = by_id(docs.select("doc_id", toxicity.toxicity(docs, toxicity.fit_toxicity(docs, labels)).alias("score")), "score")
+    right = sum((got[i][0] >= 0.5) == (i % 4 == 0) for i in range(3600, 4000))
+    assert right >= 380
