@@ -1,8 +1,9 @@
 """Find credentials in texts, and tell live-looking ones from examples that everybody copies.
 
 Patterns alone cannot tell the two apart. Ownership can: the key of a tutorial turns
-up with many owners, a leaked one with its own. So all candidates of the corpus are
-counted by distinct repositories and owners, by a digest instead of their text.
+up with many owners or in many repositories of one, a leaked one in few places. So all
+candidates of the corpus are counted by distinct repositories and owners, by a digest
+instead of their text.
 """
 
 from __future__ import annotations
@@ -79,12 +80,14 @@ def count_owners(spans: DataFrame) -> DataFrame:
 
 
 def scan_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", repository: str = "doc_id",
-                 owner: str = "source", most_owners: int = 2) -> DataFrame:
+                 owner: str = "source", most_owners: int = 2, most_repositories: int = 10) -> DataFrame:
     """One row per input row: ``base`` and ``spans`` (sorted, kind:start:end), and counts.
 
-    Base kinds always stay in ``spans``. An opaque string joins them if at most
-    ``most_owners`` owners have it. ``n_live`` counts the spans with so few owners and
-    ``n_copied`` the others. Null texts are empty; a null owner is not counted.
+    A credential is live if at most ``most_owners`` owners and ``most_repositories``
+    repositories have it; the second also judges those without an owner. Base kinds always
+    stay in ``spans``, opaque strings only if live. ``n_live`` counts the live spans,
+    ``n_copied`` the others, and ``n_repositories`` is that of the most copied one. Null
+    texts are empty; null owners and repositories are not counted.
     """
     base, opaque = find_candidates(docs, text)
     found = stored(docs.select(docs[doc_id].alias("doc_id"), F.xxhash64(docs[doc_id], docs[text]).alias("doc"),
@@ -94,20 +97,22 @@ def scan_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", re
     spans = (found.filter("size(base) + size(opaque) > 0")
              .select("doc", "repository", "owner", F.explode(F.concat("base", "opaque")).alias("span")))
     owners = count_owners(spans.select("span.digest", "repository", "owner"))
-    live = F.col("n_owners") <= most_owners
+    live = (F.col("n_owners") <= most_owners) & (F.col("n_repositories") <= most_repositories)
     judged = (spans.select("doc", "span", F.col("span.digest").alias("digest")).distinct().join(owners, "digest")
               .groupBy("doc").agg(
                   F.collect_list(F.when(live & (F.col("span.kind") == OPAQUE[0]), F.col("span"))).alias("added"),
-                  F.count_if(live).alias("n_live"), F.count_if(~live).alias("n_copied")))
+                  F.count_if(live).alias("n_live"), F.count_if(~live).alias("n_copied"),
+                  F.max("n_repositories").alias("n_repositories")))
     return (found.join(judged, "doc", "left")
             .select("doc_id", *[_count(F.col("base"), kind).alias(f"n_{kind}") for kind, *_ in BASE_KINDS],
                     _listed(F.col("base")).alias("base"),
                     _listed(F.concat("base", F.coalesce("added", _none()))).alias("spans"),
-                    F.coalesce("n_live", F.lit(0)).alias("n_live"), F.coalesce("n_copied", F.lit(0)).alias("n_copied")))
+                    F.coalesce("n_live", F.lit(0)).alias("n_live"), F.coalesce("n_copied", F.lit(0)).alias("n_copied"),
+                    F.coalesce("n_repositories", F.lit(0)).alias("n_repositories")))
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every document; sources are the owners and documents their repositories."""
     found = scan_secrets(read_text_table(spark, folder, "documents"))
     return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("base", 256).alias("base_sha256"),
-                        "spans", "n_live", "n_copied")
+                        "spans", "n_live", "n_copied", "n_repositories")

@@ -94,6 +94,15 @@ def test_secrets_are_found_in_place_and_split_by_owners(spark):
     assert got[6] == got[None] == ("", "", 0, 0)
 
 
+def test_secrets_in_many_repositories_are_copies(spark):
+    """Also under one owner or none. The credentials are made up for the test."""
+    keys = {"one": "Qa11Wb22Ec33Rd44Te55Yf66", None: "Pz98Ox87Ic76Uv65Yb54Tn43"}
+    texts = [(i, f"example {keys[owner]} end", owner) for i in range(40) for owner in [["one", None][i % 2]]]
+    texts += [(50, "my Lk12Jh34Gf56Ds78Aq90Wx21 end", None)]
+    got = by_id(secret_scan.scan_secrets(odd_documents(spark, texts)), "spans", "n_live", "n_copied", "n_repositories")
+    assert got == {i: ("", 0, 1, 20) for i in range(40)} | {50: ("opaque:3:27", 1, 0, 1)}
+
+
 def test_language_of_texts_left_out(spark):
     words = {"xx": ["bla", "blub", "blim", "lubb"], "yy": ["kor", "rako", "okra", "karo"]}
     draw = random.Random(1)
