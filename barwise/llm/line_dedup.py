@@ -1,4 +1,4 @@
-"""Remove lines that a site repeats on a large share of its pages.
+"""Remove lines that a site repeats on more than a hundredth of its pages.
 
 Menus, cookie notices and footers differ from site to site, so a line's frequency
 is judged within its site: pages that contain the line over all pages of the site.
@@ -23,7 +23,7 @@ def _key(line: Column) -> Column:
 
 
 def boilerplate_lines(docs: DataFrame, text: str = "text", host: str = "source",
-                      max_ratio: float = 0.1, min_pages: int = 5) -> DataFrame:
+                      max_ratio: float = 0.01, min_pages: int = 5) -> DataFrame:
     """Per host, the keys of the lines found on more than ``max_ratio`` of its pages.
 
     A line also needs ``min_pages`` pages, or every line of a small site would exceed the
@@ -41,7 +41,7 @@ def boilerplate_lines(docs: DataFrame, text: str = "text", host: str = "source",
 
 
 def drop_boilerplate(docs: DataFrame, text: str = "text", host: str = "source",
-                     max_ratio: float = 0.1, min_pages: int = 5) -> DataFrame:
+                     max_ratio: float = 0.01, min_pages: int = 5) -> DataFrame:
     """``docs`` with the boilerplate lines taken out of ``text``; all rows and other columns stay.
 
     The remaining lines keep their order and form. A page made of nothing but

@@ -94,6 +94,13 @@ def test_boilerplate_lines_are_judged_per_host(spark):
     assert line_dedup.drop_boilerplate(docs.limit(0)).count() == 0
 
 
+def test_lines_on_a_few_hundredths_of_the_pages_go(spark):
+    rows = [(i, f"own line {i}\n" + ("see also" if i % 25 == 0 else "twice" if i in (1, 2) else f"end {i}"), "big")
+            for i in range(500)]
+    got = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(odd_documents(spark, rows)).collect()}
+    assert got == {i: t.replace("\nsee also", "") for i, t, _ in rows}
+
+
 def _contaminated(text, items, window):
     words, hit, names = decontaminate_words(text), set(), set()
     for name, item in items:
