@@ -4,8 +4,9 @@ A document is the set of its shingles. One hash function deals the shingles out
 each keeps the least; an empty bin borrows from a filled one that its own random order names
 (one-permutation hashing with optimal densification). Any bin of two sets agrees with a
 probability equal to their similarity. Sets that agree in a whole band of bins share a bucket.
-Within a bucket only its first set is compared with the others, so candidates grow with the
-documents and not with their pairs. Similarity is always confirmed on the full sets.
+Within a bucket only one set is compared with the others, so candidates grow with the documents
+and not with their pairs: the one that meets the most sets in all its buckets, which in a
+group of edited copies is the text that they come from. Similarity is always confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ from barwise.llm.tables import read_text_table, stored
 from barwise.llm.words import LOWER, U64, chain, mix, small_parts, split_words, text_bytes
 from barwise.session import ship_package
 
-BINS, BAND = 256, 4
+BINS, BAND = 512, 4
+PLANES = 2  # bits of every bin that a sketch keeps
 #: Bands in use; a pair at a similarity of 0.8 shares none with a probability of 5e-8.
 BANDS = 32
 #: For each bin, the order in which it looks for a filled one.
@@ -49,10 +51,14 @@ def shingle_sets(texts: pa.Array, shingle: int) -> Iterator[np.ndarray]:
 
 def min_hashes(hashes: np.ndarray) -> np.ndarray:
     """The least of the sorted ``hashes`` in every bin, or of the bin that an empty one borrows from."""
-    places = np.searchsorted(hashes >> U64(56), np.arange(BINS, dtype=U64))
+    places = np.searchsorted(hashes >> U64(55), np.arange(BINS, dtype=U64))
     filled = np.diff(places, append=len(hashes)) > 0
-    source = _ORDERS[np.arange(BINS), filled[_ORDERS].argmax(axis=1)]
-    return hashes[places[np.where(filled, np.arange(BINS), source)]]
+    source, empty = np.arange(BINS), np.flatnonzero(~filled)
+    for tries in (8, 64, BINS):  # most find a filled bin soon
+        near = filled[_ORDERS[empty, :tries]]
+        source[empty] = _ORDERS[empty, near.argmax(axis=1)]
+        empty = empty[~near.any(axis=1)]
+    return hashes[places[source]]
 
 
 def _sketch(hashes: np.ndarray) -> dict:
@@ -60,12 +66,13 @@ def _sketch(hashes: np.ndarray) -> dict:
         return {"n_shingles": 0, "content": None, "bands": None, "bits": None}
     mins = min_hashes(hashes)
     bands = reduce(chain, mins[:BANDS * BAND].reshape(BANDS, BAND).T, np.arange(BANDS, dtype=U64))
+    planes = mix(mins) >> np.arange(40, 40 + PLANES, dtype=U64)[:, None] & U64(1)
     return {"n_shingles": len(hashes), "content": xxhash.xxh64_intdigest(hashes.tobytes()) - 2**63,
-            "bands": bands.view(np.int64), "bits": np.packbits(mix(mins) >> U64(63) == 1).view(np.int64)}
+            "bands": bands.view(np.int64), "bits": np.packbits(planes == 1, axis=1).view(np.int64).ravel()}
 
 
 def sketch(docs: DataFrame, text: str, shingle: int) -> Column:
-    """Set size, set digest, bucket of each band, and one bit of each bin; nulls for texts without words."""
+    """Set size, set digest, bucket of each band, and some bits of each bin; nulls for texts without words."""
     ship_package(docs.sparkSession)
     numbers = pa.list_(pa.int64())
     kind = pa.struct([("n_shingles", pa.int64()), ("content", pa.int64()), ("bands", numbers), ("bits", numbers)])
@@ -79,13 +86,15 @@ def sketch(docs: DataFrame, text: str, shingle: int) -> Column:
 def _alike(a: str, b: str, percent: int) -> Column:
     """Whether two sketches can belong to sets of that similarity.
 
-    Sizes rule out pairs for certain. The bits of two bins agree with a probability of
-    (1 + similarity) / 2; the limit leaves five standard deviations.
+    Sizes rule out pairs for certain. The bits of a bin agree if the bins do, and else once in
+    2 ** PLANES times; the limit leaves four standard deviations.
     """
-    agree = (1 + percent / 100) / 2
-    most = BINS * (1 - agree) + 5 * (BINS * agree * (1 - agree)) ** 0.5
-    differing = reduce(Column.__add__, [F.bit_count(F.get(f"{a}.bits", F.lit(i)).bitwiseXOR(F.get(f"{b}.bits", F.lit(i))))
-                                        for i in range(BINS // 64)])
+    agree = percent / 100 + (1 - percent / 100) / 2**PLANES
+    most = BINS * (1 - agree) + 4 * (BINS * agree * (1 - agree)) ** 0.5
+    words = BINS // 64
+    differing = reduce(Column.__add__, [F.bit_count(reduce(Column.bitwiseOR, [
+        F.get(f"{a}.bits", F.lit(i)).bitwiseXOR(F.get(f"{b}.bits", F.lit(i)))
+        for i in range(word, words * PLANES, words)])) for word in range(words)])
     sizes = [F.col(f"{x}.n_shingles") for x in (a, b)]
     return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (differing <= most)
 
@@ -111,26 +120,31 @@ def similar_sets(sets: DataFrame, texts: DataFrame, shingle: int, percent: int)
     bucket's largest group meets those of the other groups, if their sketches are alike. Buckets
     of copies are in one piece by then, so the round has little to do.
     """
-    me = F.struct("node", "n_shingles", "bits").alias("me")
-    filed = sets.select(F.explode("bands").alias("bucket"), me)
-    shared = stored(filed.groupBy("bucket").agg(F.min("me").alias("hub"), F.count("*").alias("members"))
-                    .filter("members > 1"), "shared-buckets")
-    stars = (filed.join(shared, "bucket").filter("me.node <> hub.node").filter(_alike("me", "hub", percent))
-             .select(F.col("me.node").alias("a"), F.col("hub.node").alias("b")).distinct())
+    me = F.struct("node", "n_shingles", "bits", "bands").alias("me")
+    filed = sets.select(F.explode("bands").alias("bucket"), "node")
+    sizes = filed.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1")
+    placed = stored(filed.join(sizes, "bucket"), "shared-buckets")
+    ranked = placed.groupBy("node").agg(F.struct(F.sum("members").alias("met"), "node").alias("rank"))
+    hubs = placed.join(ranked, "node").groupBy("bucket").agg(F.max("rank")["node"].alias("hub"))
+    paired = placed.join(hubs, "bucket").filter("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
+    sketches = sets.select("node", me)
+    stars = stored(paired.join(sketches.select(F.col("node").alias("a"), "me"), "a")
+                   .join(sketches.select(F.col("node").alias("b"), F.col("me").alias("hub")), "b")
+                   .filter(_alike("me", "hub", percent)).select("a", "b"), "candidates")
     links = stored(confirmed(stars, texts, shingle, percent), "links")
     roots = stored(components(links), "groups")
 
-    crowded = filed.join(shared.filter("members > 2").select("bucket"), "bucket")
-    grouped = (crowded.join(roots, F.col("me.node") == F.col("node"), "left")
-               .select("bucket", "me", F.coalesce("root", "me.node").alias("root")))
+    grouped = (placed.filter("members > 2").join(roots, "node", "left")
+               .select("bucket", "node", F.coalesce("root", "node").alias("root")))
     apart = (grouped.groupBy("bucket", "root").agg(F.count("*").alias("n")).groupBy("bucket")
              .agg(F.max_by("root", "n").alias("main"), F.count("*").alias("groups")).filter("groups > 1"))
-    rest = stored(grouped.join(apart.select("bucket", "main"), "bucket"), "buckets-apart")
+    rest = stored(grouped.join(apart.select("bucket", "main"), "bucket").join(sketches, "node"), "buckets-apart")
     other = rest.select("bucket", F.col("me").alias("you"), F.col("root").alias("your_root"))
-    missed = (rest.filter("root <> main").join(other, "bucket").filter("root <> your_root")
-              .filter(_alike("me", "you", percent))
+    first_shared = F.array_min(F.array_intersect("me.bands", "you.bands")) == F.col("bucket")
+    missed = (rest.filter("root <> main").join(other, "bucket")
+              .filter((F.col("root") != F.col("your_root")) & _alike("me", "you", percent) & first_shared)
               .select(F.greatest("me.node", "you.node").alias("a"), F.least("me.node", "you.node").alias("b")).distinct()
-              .join(stars, ["a", "b"], "left_anti"))
+              .join(stars.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), ["a", "b"], "left_anti"))
     more = stored(confirmed(missed, texts, shingle, percent), "more-links")
     return roots if more.isEmpty() else components(links.union(more))
 
