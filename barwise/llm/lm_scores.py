@@ -80,13 +80,21 @@ def _unpack(blob: pa.Scalar) -> pa.Table:
 
 
 def _pack_counts(counts: np.ndarray) -> bytes:
-    """All lowest bytes first, then all second ones: most counts are small, so this compresses well."""
-    return counts.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes()
+    """The width that the largest count needs, then all lowest bytes, all second ones and so on.
+
+    Most counts are small, so their upper bytes compress well.
+    """
+    width = max(1, -(-int(counts.max(initial=0)).bit_length() // 8))
+    return bytes([width]) + counts.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
 
 def _unpack_counts(blobs: pa.ChunkedArray) -> np.ndarray:
-    return np.concatenate([np.frombuffer(b, np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
-                           for b in blobs.to_pylist()])
+    out = []
+    for blob in blobs.to_pylist():
+        counts = np.zeros(((len(blob) - 1) // blob[0], 8), np.uint8)
+        counts[:, :blob[0]] = np.frombuffer(blob, np.uint8, offset=1).reshape(blob[0], -1).T
+        out.append(counts.view("<u8").ravel())
+    return np.concatenate(out)
 
 
 def _keys(tokens: Tokens) -> dict[int, np.ndarray]:

@@ -23,11 +23,18 @@ BASE_KINDS = [
     ("hex", "[0-9a-f]{24,}", 0, 24),
 ]
 OPAQUE = ("opaque", "[A-Za-z0-9+/_=-]{24,}", 0, 24)
+#: Opaque strings mix digits, capitals and small letters; words and identifiers rarely do.
+MIXED = "(?=.*[0-9].*[0-9])(?=.*[A-Z])(?=.*[a-z])"
+STRETCH = 256  # matches that are placed in one go
 _SPAN = "struct<start:int, rank:int, end:int, kind:string, digest:string>"
 
 
-def _spans(text: Column, rank: int, kind: str, pattern: str, group: int, least: int) -> Column:
-    """All matches with their places in code points, by adding up the texts between and in them."""
+def _spans(text: Column, rank: int, kind: str, pattern: str, group: int, least: int,
+           value_pattern: str = "") -> Column:
+    """All matches with their places in code points, by adding up the texts between and in them.
+
+    Adding a span copies those before it, so a text with very many matches is worked through in stretches.
+    """
     matches = F.zip_with(
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1),
         lambda match, gap: F.struct(F.char_length(gap).alias("gap"), F.char_length(match).alias("length")))
@@ -38,11 +45,22 @@ def _spans(text: Column, rank: int, kind: str, pattern: str, group: int, least:
         start = state["at"] + m["gap"]
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), (start + m["length"]).alias("end"),
                         F.lit(kind).alias("kind"), F.sha2(m["value"], 256).alias("digest"))
-        kept = F.when(F.char_length(m["value"]) >= least, F.array(span)).otherwise(_none())
+        kept = F.when((F.char_length(m["value"]) >= least) & m["value"].rlike(value_pattern), F.array(span)).otherwise(_none())
         return F.struct((start + m["length"]).alias("at"), F.concat(state["spans"], kept).alias("spans"))
 
     matched = F.filter(valued, lambda m: m["length"].isNotNull())  # the last gap has no match after it
-    found = F.aggregate(matched, F.struct(F.lit(0).alias("at"), _none().alias("spans")), add, lambda s: s["spans"])
+
+    def place(matches: Column) -> Column:
+        stretches = F.transform(F.sequence(F.lit(0), F.floor((F.size(matches) - 1) / STRETCH).cast("int")),
+                                lambda k: F.slice(matches, k * STRETCH + 1, STRETCH))
+        lengths = F.transform(stretches, lambda stretch: F.aggregate(
+            stretch, F.lit(0), lambda total, m: total + m["gap"] + m["length"]))
+        placed = F.zip_with(stretches, F.transform(lengths, lambda _, k: F.aggregate(
+            F.slice(lengths, 1, k), F.lit(0), lambda total, length: total + length)), lambda stretch, at: F.aggregate(
+                stretch, F.struct(at.alias("at"), _none().alias("spans")), add, lambda state: state["spans"]))
+        return F.flatten(placed)
+
+    found = F.element_at(F.transform(F.array(matched), place), 1)  # names the matches, so that they are found once
     return F.when(text.rlike(pattern), found).otherwise(_none())
 
 
@@ -50,12 +68,6 @@ def _none() -> Column:
     return F.array().cast(f"array<{_SPAN}>")
 
 
-def _mixed(text: Column, spans: Column) -> Column:
-    """Opaque strings mix digits, capitals and small letters; words and identifiers rarely do."""
-    return F.filter(spans, lambda s: F.substring(text, s["start"] + 1, s["end"] - s["start"]).rlike(
-        "(?=.*[0-9].*[0-9])(?=.*[A-Z])(?=.*[a-z])"))
-
-
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(F.array_sort(spans), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
@@ -68,7 +80,7 @@ def find_candidates(docs: DataFrame, text: str = "text") -> tuple[Column, Column
     """Columns of spans: those of the base kinds, and opaque strings that touch none of them."""
     whole = F.coalesce(docs[text], F.lit(""))
     base = F.concat(*[_spans(whole, i, *kind) for i, kind in enumerate(BASE_KINDS)])
-    opaque = F.filter(_mixed(whole, _spans(whole, len(BASE_KINDS), *OPAQUE)),
+    opaque = F.filter(_spans(whole, len(BASE_KINDS), *OPAQUE, MIXED),
                       lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
     return base, opaque
 

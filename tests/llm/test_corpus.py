@@ -141,6 +141,15 @@ def test_proximity_finds_words_out_of_place(spark):
     assert got == {1: (1, 0), 2: (0, 1), 3: (0, 0)}
 
 
+def test_items_without_or_with_shared_ids_are_found(spark):
+    passages = ["one two three four five six", "ten nine eight seven zero none"]
+    rows = [(i, f"before {text} after", "a") for i, text in enumerate(passages)]
+    for ids, found in (((None, 4), (0, 1)), ((4, 4), (1, 1)), ((4, 5), (1, 1))):
+        benchmark = spark.createDataFrame(list(zip(ids, passages)), "item_id long, text string")
+        got = by_id(decontaminate.mark_contaminated(odd_documents(spark, rows), benchmark), "n_hit", "n_items")
+        assert got == {0: (6, found[0]), 1: (6, found[1])}
+
+
 @pytest.mark.parametrize("cycle", [(5, 2, 1), (40, 1)])
 def test_mix_reaches_targets(spark, cycle):
     draw = random.Random(8)

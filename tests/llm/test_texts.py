@@ -8,6 +8,7 @@ import re
 from collections import Counter
 from math import log10
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from tests.llm.rows import TEXTS, by_id, odd_documents
@@ -94,6 +95,24 @@ def test_secrets_are_found_in_place_and_split_by_owners(spark):
     assert got[6] == got[None] == ("", "", 0, 0)
 
 
+def _base_spans(text):
+    kinds = [(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+             ("AKIA[A-Z0-9]+", 0, 20), ("[0-9a-f]+", 0, 24)]
+    found = [(m.start(), i, m.end()) for i, (pattern, group, least) in enumerate(kinds)
+             for m in re.finditer(pattern, text or "") if len(m[group]) >= least]
+    return ",".join(f"{['assign', 'access', 'hex'][i]}:{a}:{b}" for a, i, b in sorted(found))
+
+
+def test_secrets_match_plain_python(spark):
+    """Random scraps of made-up credentials, and a long list of checksums."""
+    draw = random.Random(12)
+    scraps = ["password=", "Token : ", "api_key='", "AKIA", "é", "\n", " ", "'", "deadbeef" * 4, "QWERTY12" * 3, "abc", "9f", "=", "中"]
+    rows = [(i, "".join(draw.choices(scraps, k=draw.randrange(1, 60))), "a") for i in range(10, 200)]
+    rows.append((200, "\n".join(f"{draw.getrandbits(256):064x}" for _ in range(40_000)), "a"))
+    got = by_id(secret_scan.scan_secrets(odd_documents(spark, rows + TEXTS)), "base")
+    assert got == {i: (_base_spans(t),) for i, t, _ in rows + TEXTS}
+
+
 def test_secrets_in_many_repositories_are_copies(spark):
     """Also under one owner or none. The credentials are made up for the test."""
     keys = {"one": "Qa11Wb22Ec33Rd44Te55Yf66", None: "Pz98Ox87Ic76Uv65Yb54Tn43"}
@@ -103,6 +122,15 @@ def test_secrets_in_many_repositories_are_copies(spark):
     assert got == {i: ("", 0, 1, 20) for i in range(40)} | {50: ("opaque:3:27", 1, 0, 1)}
 
 
+def test_corpus_totals_beyond_32_bits():
+    keys = pa.array([(7).to_bytes(8, "little")] * 2, pa.binary())
+    counts = pa.array([lm_scores._pack_counts(np.array([n])) for n in (2**32 - 1, 6)], pa.binary())
+    asked = pa.table({"size": pa.array([1, 1], pa.int32()), "part": pa.array([0, 0], pa.int32()), "block": [1, 2],
+                      "keys": keys, "counts": counts})
+    got = lm_scores._add_up(asked)
+    assert lm_scores._unpack_counts(got["totals"]).tolist() == [2**32 + 5] * 2 and got["tokens"][0].as_py() == 2**32 + 5
+
+
 def test_language_of_texts_left_out(spark):
     words = {"xx": ["bla", "blub", "blim", "lubb"], "yy": ["kor", "rako", "okra", "karo"]}
     draw = random.Random(1)
