@@ -149,7 +149,8 @@ class BreakoutStrategy(TrendStrategy):
         return self.LONG if last > earlier[:, 1].max() else self.SHORT if last < earlier[:, 2].min() else self.HOLD
 
 
-def _normalise(answer) -> tuple[str | None, str | None]:
+def read_answer(answer) -> tuple[str | None, str | None]:
+    """Advice and extras (as JSON) from what a strategy returned; null advice if it is no known word."""
     if isinstance(answer, str):
         return (answer if answer in (Strategy.LONG, Strategy.SHORT, Strategy.HOLD) else None), None
     if isinstance(answer, dict):
@@ -192,7 +193,7 @@ def apply_strategy(candles: DataFrame, strategy: Strategy, keys: list[str], bloc
         if len(pdf) >= n:
             views = np.lib.stride_tricks.sliding_window_view(data, (n, data.shape[1]))[:, 0]
             for i, win in enumerate(views):
-                advice[i + n - 1], extras[i + n - 1] = _normalise(strategy.advice(win))
+                advice[i + n - 1], extras[i + n - 1] = read_answer(strategy.advice(win))
         out = pdf[keys + ["ts"]].copy()
         out["advice"], out["extras"] = advice, extras
         # a row's advice needs n - 1 earlier rows; rows numbered below that stay NULL
@@ -206,6 +207,14 @@ NAMED_SCHEMA_FIELDS = [T.StructField("strategy", T.StringType()), T.StructField(
                        T.StructField("protocol_version", T.IntegerType())]
 
 
+def registered(named: dict[str, Strategy], names: list[str] | None = None) -> dict[str, Strategy]:
+    """The strategies of these names, or all; an unknown name is an error."""
+    unknown = [name for name in names or [] if name not in named]
+    if unknown:
+        raise KeyError(f"no strategy registered under {unknown}")
+    return dict(named) if names is None else {name: named[name] for name in names}
+
+
 def apply_named_strategies(candles: DataFrame, named: dict[str, Strategy], keys: list[str],
                            names: list[str] | None = None) -> DataFrame:
     """Evaluate several named user strategies, each with its own window size,
@@ -214,11 +223,7 @@ def apply_named_strategies(candles: DataFrame, named: dict[str, Strategy], keys:
     """
     from barwise.session import ship_package
     ship_package(candles.sparkSession)
-    names = list(named) if names is None else names
-    unknown = [n for n in names if n not in named]
-    if unknown:
-        raise KeyError(f"no strategy registered under {unknown}")
-    chosen = {n: named[n] for n in names}
+    chosen = registered(named, names)
     schema = T.StructType([*NAMED_SCHEMA_FIELDS, *[candles.schema[k] for k in keys], *ADVICE_SCHEMA.fields])
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -231,7 +236,7 @@ def apply_named_strategies(candles: DataFrame, named: dict[str, Strategy], keys:
             if len(pdf) >= n:
                 views = np.lib.stride_tricks.sliding_window_view(data, (n, data.shape[1]))[:, 0]
                 for i, win in enumerate(views):
-                    advice[i + n - 1], extras[i + n - 1] = _normalise(strat.advice(win))
+                    advice[i + n - 1], extras[i + n - 1] = read_answer(strat.advice(win))
             out = pdf[keys + ["ts"]].copy()
             out.insert(0, "protocol_version", int(strat.protocol_version()))
             out.insert(0, "window_size", n)

@@ -317,25 +317,25 @@ def run_trade_costs(spark: SparkSession, folder: str) -> DataFrame:
     return trades.trade_costs(bt.ledger, bt.settings.join(reported, KEY, "left_semi"))
 
 
-SWEEP_SHORT, SWEEP_LONG = (5, 10, 15), (21, 30, 40)
+SWEEP_PAIRS = [(short, long) for short in (5, 10, 15) for long in (21, 30, 40)]
+DEFAULT_PAIR = (indicators.MACD_DEFAULTS["short"], indicators.MACD_DEFAULTS["long"])
 
 
 class Sweep(Backtests):
-    """MACD backtests of every pair of short and long spans over whole candle series.
+    """MACD backtests of pairs of short and long spans over whole candle series.
 
     ``candles`` holds one series per market; each pair of a market becomes a run with
     default settings, so all stages of the backtest pipeline apply as they are.
     """
 
-    def __init__(self, candles: DataFrame, minutes: int):
-        pairs = F.array(*[F.struct(F.lit(a).alias("short"), F.lit(b).alias("long"))
-                          for a in SWEEP_SHORT for b in SWEEP_LONG])
+    def __init__(self, candles: DataFrame, minutes: int, pairs: list[tuple[int, int]] = SWEEP_PAIRS):
+        settings_of = F.array(*[F.struct(F.lit(a).alias("short"), F.lit(b).alias("long")) for a, b in pairs])
         params = F.to_json(F.struct("short", "long"))
         settings = {"candle_size": "int", "history": "int", "fee_maker": "double", "fee_taker": "double",
                     "fee_using": "string", "slippage": "double", "asset0": "double", "currency0": "double",
                     "risk_free": "double"}
         self.runs = self._cut(
-            candles.select(*MARKET).distinct().select(*MARKET, F.inline(pairs))
+            candles.select(*MARKET).distinct().select(*MARKET, F.inline(settings_of))
             .withColumns({"run_id": F.xxhash64(*MARKET, "short", "long"), "strategy": F.lit(MACD_NAME), "params": params})
             .withColumns({name: F.lit(None).cast(kind) for name, kind in settings.items()})
             .withColumn("candle_size", F.lit(minutes)))
@@ -351,6 +351,13 @@ class Sweep(Backtests):
         return self.signals().select("run_id", "ts", "advice")
 
 
+def paper_trades(candles: DataFrame, minutes: int) -> DataFrame:
+    """Trades of the default MACD strategy with default costs and holdings, per market of ``candles``."""
+    sweep = Sweep(candles, minutes, [DEFAULT_PAIR])
+    return (sweep.ledger.join(sweep.runs.select("run_id", *MARKET), KEY)
+            .select(*MARKET, "ts", "action", "price", "amount", "balance"))
+
+
 def macd_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Return, drawdown and risk of a grid of MACD settings on every market's hourly candles."""
     from barwise.plans.market import HOUR, resample_ticks

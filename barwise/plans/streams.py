@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barwise.plans.market import SERVED
+from barwise.plans.runs import paper_trades
 from barwise.session import fresh_path, use_utc
 from barwise.sources.tables import read_stream, read_table
-from barwise.streaming import advice, candles
+from barwise.streaming import advice, candles, strategies, trades
 
 
 def stream_candles(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,3 +47,21 @@ def stream_advice(spark: SparkSession, folder: str) -> DataFrame:
 def stream_advice_batch(spark: SparkSession, folder: str) -> DataFrame:
     """The advice that the stream must end with, computed from the whole candle export at once."""
     return advice.batch_advice(read_table(spark, folder, "candles"))
+
+
+def stream_strategy_advice(spark: SparkSession, folder: str) -> DataFrame:
+    """Advice of the served user strategies on every market's candles as the export streams in."""
+    use_utc(spark)
+    root = fresh_path(spark, "stream-strategies")
+    strategies.start_strategy_stream(read_stream(spark, folder, "candles"), SERVED, f"{root}/table",
+                                     f"{root}/checkpoint").awaitTermination()
+    return spark.read.schema(strategies.OUTPUT).parquet(f"{root}/table")
+
+
+def stream_paper_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """Trades of the default MACD strategy on hourly candles, kept current from the tick stream."""
+    use_utc(spark)
+    root = fresh_path(spark, "stream-trades")
+    trades.start_trade_stream(read_stream(spark, folder, "ticks"), paper_trades, f"{root}/table",
+                              f"{root}/checkpoint").awaitTermination()
+    return trades.read_trades(spark, f"{root}/table")

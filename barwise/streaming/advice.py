@@ -64,10 +64,14 @@ def advise_group(n: int):
     return step
 
 
-def in_file_order(candles: DataFrame) -> DataFrame:
+def placed_in_files(candles: DataFrame) -> DataFrame:
     """Valid candles of a table or stream read from files, with their place in those files."""
-    placed = candles.select("*", "_metadata.file_path", "_metadata.row_index").where(candle_reason().isNull())
-    return row_total(placed).select(*MARKET, "ts", "candle_id", "row_total", "file_path", "row_index")
+    return candles.select("*", "_metadata.file_path", "_metadata.row_index").where(candle_reason().isNull())
+
+
+def in_file_order(candles: DataFrame) -> DataFrame:
+    """Valid candles with their place and the exact sum of their fields."""
+    return row_total(placed_in_files(candles)).select(*MARKET, "ts", "candle_id", "row_total", "file_path", "row_index")
 
 
 def batch_advice(candles: DataFrame, n: int = CHECKSUM_WINDOW) -> DataFrame:

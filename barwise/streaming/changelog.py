@@ -4,6 +4,10 @@ Each micro-batch writes its changed rows into its own ``batch_id=<n>``
 partition, replacing that partition if the batch is replayed after a
 failure, so writes are idempotent. The current table is the row of the
 greatest batch per key. A compaction job may rewrite the log at any time.
+
+Where a new input can also undo rows, a batch replaces whole series: it writes all rows
+that a series now has, and notes the series in a second log. A series whose rows are all
+gone is in that log alone.
 """
 
 from __future__ import annotations
@@ -37,6 +41,17 @@ def read_current(spark: SparkSession, path: str, schema: T.StructType, keys: lis
               .agg(F.max_by(F.struct(*[c for c in cols if c not in keys]), F.col("batch_id")).alias("r")))
     return latest.select(*keys, "r.*").select(*cols)
 
+def write_series(rows: DataFrame, series: DataFrame, path: str, batch_id: int) -> None:
+    """Replace the rows of each of ``series``; the note comes last, so readers never see half a batch."""
+    write_batch(rows, f"{path}/rows", batch_id)
+    write_batch(series, f"{path}/series", batch_id)
+
+
+def read_series(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """The current table: for each series, the rows of the latest batch that replaced it."""
+    noted = _read_log(spark, f"{path}/series", T.StructType([schema[k] for k in keys]))
+    latest = noted.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
+    return _read_log(spark, f"{path}/rows", schema).join(latest, [*keys, "batch_id"]).select(*schema.fieldNames())
 
 
 def compact(spark: SparkSession, path: str, schema: T.StructType, keys: list[str], out: str) -> DataFrame:

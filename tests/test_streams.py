@@ -5,14 +5,15 @@ from __future__ import annotations
 import os
 import tempfile
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from barwise.operators import ingest, resample
-from barwise.plans import market, streams
+from barwise.plans import market, runs, streams
 from barwise.sources.tables import read_stream
-from barwise.streaming import advice, candles
+from barwise.streaming import advice, candles, strategies, trades
 from tests.frames import diff_rows, rows_of
 
 
@@ -114,3 +115,79 @@ def test_stream_advice_restart_equals_brute_force(spark, sf_dir):
     want = _batch_advice(spark, src)
     assert not diff_rows(rows_of(got), rows_of(want))
     assert not diff_rows(rows_of(streams.stream_advice_batch(spark, sf_dir).toPandas()), rows_of(want))
+
+
+def test_stream_strategies_restart_equals_brute_force(spark, sf_dir):
+    """Every strategy's advice equals a call on each full window of accepted candles, over a restart."""
+    src = os.path.join(sf_dir, "candles.parquet")
+    _, files = _split(src, "candles", 4)
+    inbox = _staged(files, 2)
+    root = tempfile.mkdtemp(prefix="barwise-ss-")
+
+    def run():
+        stream = read_stream(spark, inbox, "candles", max_files=1)
+        strategies.start_strategy_stream(stream, market.SERVED, f"{root}/table", f"{root}/ck").awaitTermination()
+        return spark.read.schema(strategies.OUTPUT).parquet(f"{root}/table")
+
+    before = run().toPandas()
+    _arrive(inbox, files[2:])
+    got = run()
+    checksum = got.where("strategy = 'dummy'").drop("strategy").toPandas()
+    assert not diff_rows(rows_of(checksum), rows_of(_batch_advice(spark, src)))
+
+    rows = spark.read.parquet(src).join(got.where("strategy = 'trend'").select("candle_id"), "candle_id", "left_semi")
+    rows = rows.dropDuplicates(["candle_id"]).toPandas().sort_values("ts")
+    want = {}
+    for _, series in rows.groupby(["exchange", "asset", "currency"]):
+        data = series[["open", "high", "low", "close", "volume", "trades"]].to_numpy(float)
+        for name in ("trend", "breakout"):
+            n = market.SERVED[name].window_size()
+            for i, candle_id in enumerate(series["candle_id"]):
+                want[name, candle_id] = market.SERVED[name].advice(data[i + 1 - n:i + 1]) if i + 1 >= n else None
+    found = {(r.strategy, r.candle_id): r.advice for r in got.where("strategy <> 'dummy'").collect()}
+    assert found == want and {"long", "short", "hold"} <= set(want.values())
+    assert set(rows_of(before)) <= set(rows_of(got.toPandas()))  # later candles change no earlier advice
+
+
+def test_stream_rejects_unknown_strategies(spark, sf_dir):
+    with pytest.raises(KeyError, match="nobody"):
+        strategies.live_strategy_advice(read_stream(spark, sf_dir, "candles"), market.SERVED, ["trend", "nobody"])
+
+
+def test_only_later_candles_are_accepted():
+    ts = np.array([3, 1, 3, 4, 4, 9, 5], "datetime64[ns]")
+    assert strategies.accept_later(ts, None).tolist() == [True, False, False, True, False, True, False]
+    assert strategies.accept_later(ts, np.datetime64(4, "ns")).tolist() == [False] * 5 + [True, False]
+
+
+def test_stream_trades_equal_batch_in_any_order(spark, sf_dir):
+    """Late prints revise trades; the last file arrives first and half of them after a restart."""
+    _, files = _split(os.path.join(sf_dir, "ticks.parquet"), "ticks", 3)
+    inbox = _staged(files[::-1], 1)
+    root = tempfile.mkdtemp(prefix="barwise-st-")
+    for arriving in ([], files[:2]):
+        _arrive(inbox, arriving)
+        stream = read_stream(spark, inbox, "ticks", max_files=1)
+        trades.start_trade_stream(stream, runs.paper_trades, root, f"{root}/ck").awaitTermination()
+    got = trades.read_trades(spark, root)
+    want = runs.paper_trades(market.resample_ticks(spark, sf_dir), market.HOUR)
+    assert not diff_rows(rows_of(got.toPandas()), rows_of(want.toPandas()))
+    assert got.count() > 50
+
+
+def test_late_prints_remove_trades(spark, tmp_path):
+    """A market whose candles all agree in the end has no trades, although it had some before."""
+    def prints(hours, price, first_id):
+        rows = [(first_id + h, "x", "A", "B", h * 3600 + (first_id > 0), 0, price(h), 1.0) for h in hours]
+        frame = spark.createDataFrame(rows, "tick_id long, exchange string, asset string, currency string, s long, seq long, price double, size double")
+        return frame.selectExpr("tick_id", "exchange", "asset", "currency", "timestamp_seconds(s) ts", "seq", "price", "size",
+                                "'buy' side", "timestamp_seconds(s) received_at")
+
+    inbox, root = tmp_path / "ticks.parquet", str(tmp_path / "out")
+    counts = []
+    for rows in (prints(range(300), lambda h: 100.0 + 20 * (h // 30 % 2), 0), prints(range(300), lambda h: 50.0, 1000)):
+        rows.coalesce(1).write.mode("append").parquet(str(inbox))
+        stream = read_stream(spark, str(tmp_path), "ticks")
+        trades.start_trade_stream(stream, runs.paper_trades, root, f"{root}/ck").awaitTermination()
+        counts.append(trades.read_trades(spark, root).count())
+    assert counts[0] > 2 and counts[1] == 0
