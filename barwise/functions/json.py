@@ -16,7 +16,7 @@ def json_object(text: str | Column) -> Column:
     """
     whole = F.try_parse_json(F.concat(F.lit("["), col(text), F.lit(',"end"]')))
     value = F.try_variant_get(whole, "$[0]", "variant")
-    alone = (F.try_variant_get(whole, "$[1]", "string") == "end") & F.try_variant_get(whole, "$[2]", "string").isNull()
+    alone = (F.try_variant_get(whole, "$[1]", "string") == "end") & F.try_variant_get(whole, "$[2]", "variant").isNull()
     return F.when(alone & F.schema_of_variant(value).startswith("OBJECT"), value)
 
 

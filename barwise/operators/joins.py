@@ -9,7 +9,7 @@ per-series windows without another shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 INDICATOR_PREFIX = "ind_"
@@ -43,6 +43,25 @@ def join_indicators(candles: DataFrame, updates: DataFrame, keys: list[str]) ->
     return candles.select(*keys, "ts", "close").join(per_ts, [*keys, "ts"], "left")
 
 
+def indicator_columns(frame: DataFrame, updates: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
+    """Rows of a joint frame with the named indicators as columns and all others in the map ``ind_other``.
+
+    A row takes the indicators of each update that shares its ts, so several updates repeat it;
+    ``profit`` then counts for the first update only. Names match exactly. An indicator that is
+    missing or no number is NULL, and so is ``ind_other`` without further ones.
+    """
+    number = lambda value: F.try_variant_get(value, "$", "double")
+    others = F.map_filter("indicators", lambda key, _: ~key.isin(names))
+    other = F.transform_values(F.transform_keys(others, lambda key, _: F.concat(F.lit(INDICATOR_PREFIX), key)),
+                               lambda _, value: number(value))
+    first = F.min("update_pos").over(Window.partitionBy(*keys, "ts"))
+    columns = [number(F.try_element_at("indicators", F.lit(name))).alias(INDICATOR_PREFIX + name) for name in names]
+    wide = updates.select(*keys, "ts", *columns, F.when(F.size(other) > 0, other).alias(f"{INDICATOR_PREFIX}other"),
+                          (F.col("update_pos") > first).alias("_repeats"))
+    return (frame.join(wide, [*keys, "ts"], "left")
+            .withColumn("profit", F.when(F.col("_repeats"), 0.0).otherwise(F.col("profit"))).drop("_repeats"))
+
+
 def join_trades(candles: DataFrame, trades: DataFrame, keys: list[str]) -> DataFrame:
     """Each candle with every trade stamped at its ts, or one row with no trade."""
     t = trades.select(*keys, "ts", "trade_pos", "action", "price", "amount", "balance")

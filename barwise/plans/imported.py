@@ -9,6 +9,7 @@ and the per-result windows of the joint frame run without further shuffles.
 from __future__ import annotations
 
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -124,6 +125,17 @@ def flatten_indicators(spark: SparkSession, folder: str) -> DataFrame:
     return joins.flatten_indicators(imp.updates, KEY).select(*KEY, "ts", "name", "value")
 
 
+INDICATOR_COLUMNS = ["macd", "signal", "hist", "ema_short"]
+
+
+def joint_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    """The joint frame of each imported backtest with its usual indicators as columns."""
+    imp = ImportedResults(spark, folder)
+    frame = joins.indicator_columns(imp.joint(), imp.updates, KEY, INDICATOR_COLUMNS)
+    found = [f"{joins.INDICATOR_PREFIX}{name}" for name in [*INDICATOR_COLUMNS, "other"]]
+    return frame.select(*JOINT_COLUMNS[:4], *found, *JOINT_COLUMNS[4:-1])
+
+
 def join_indicators(spark: SparkSession, folder: str) -> DataFrame:
     """Each imported candle with the indicator map of the update at its ts."""
     imp = ImportedResults(spark, folder)
@@ -326,21 +338,29 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def replace_results(new: DataFrame, results: DataFrame, path: str) -> None:
     """Put the rows of ``results`` (result_id, exchange, asset) into the table at ``path``, partitioned by market.
 
-    All earlier rows of these results go, also those without a successor; other
-    results of the same markets stay. The new partitions are staged before they
-    replace the old ones, since they are partly read from them.
+    All earlier rows of these results go, in whatever market and also those without a
+    successor; other results stay. The new partitions are staged before they replace the old
+    ones, since they are partly read from them. A partition that loses all its rows is
+    overwritten with an empty one, as Spark leaves partitions without new rows alone.
     """
-    spark, combined = new.sparkSession, new
-    if _exists(spark, path):
-        old = (spark.read.schema(new.schema).parquet(path).select(*new.columns)
-               .join(results.select("exchange", "asset").distinct(), ["exchange", "asset"], "left_semi")
-               .join(results, KEY, "left_anti"))
-        combined = new.unionByName(old)
+    spark, market = new.sparkSession, ["exchange", "asset"]
     staged = fresh_path(spark, "export-staged")
-    combined.write.parquet(staged)
-    (spark.read.schema(new.schema).parquet(staged).repartition("exchange", "asset")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("exchange", "asset").parquet(path))
+    if _exists(spark, path):
+        old = spark.read.schema(new.schema).parquet(path).select(*new.columns, "_metadata.file_path")
+        left = old.join(results.select(*KEY), KEY, "left_semi").select(*market, "file_path").distinct()
+        touched = results.select(*market).union(left.select(*market)).distinct()
+        kept = old.join(touched, market, "left_semi").join(results.select(*KEY), KEY, "left_anti").drop("file_path")
+        new.unionByName(kept).write.parquet(staged)
+        filled = spark.read.schema(new.schema).parquet(staged).select(*market).distinct()
+        folders = {unquote(r.file_path).rpartition("/")[0] for r in left.join(filled, market, "left_anti").collect()}
+    else:
+        new.write.parquet(staged)
+        folders = set()
+    written = spark.read.schema(new.schema).parquet(staged)
+    (written.repartition(*market).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*market).parquet(path))
+    for folder in folders:
+        written.drop(*market).limit(0).write.mode("overwrite").parquet(folder)
 
 
 def export_tables(imp: ImportedResults, out: str, include: tuple[str, ...] = EXPORT_TABLES) -> dict[str, str]:

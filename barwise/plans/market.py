@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barwise.functions.columns import exact
 from barwise.operators import equity, ingest, ranges, resample, strategies, trades
 from barwise.operators.monthly import monthly_endpoints, monthly_return
 from barwise.session import fresh_path
@@ -179,18 +180,8 @@ def apply_strategies(spark: SparkSession, folder: str) -> DataFrame:
     from barwise.plans.runs import usable_checksums, window_sizes
     registry = usable_checksums(read_table(spark, folder, "strategies"))
     hourly = resample.resample_candles(clean_candles(spark, folder), HOUR, MARKET)
-    w = Window.partitionBy(*MARKET).orderBy("ts")
-    df = strategies.row_total(hourly).withColumn("_rn", F.row_number().over(w))
-
-    def advised(n: int):
-        total = F.sum("row_total").over(w.rowsBetween(1 - n, Window.currentRow))
-        return F.struct(F.lit(n).alias("window_size"),
-                        F.when(F.col("_rn") >= n, strategies.checksum_word(total)).alias("advice"))
-
-    sizes = window_sizes(registry) or [1]
-    return (df.withColumn("_by_size", F.array(*map(advised, sizes))).select(*MARKET, "ts", F.inline("_by_size"))
-            .join(registry, "window_size")
-            .select("strategy", "window_size", "protocol_version", *MARKET, "ts", "advice"))
+    return (checksum_by_window(hourly, MARKET, window_sizes(registry)).join(registry, "window_size")
+            .select("strategy", "window_size", "protocol_version", *MARKET, "ts", F.col("expected").alias("advice")))
 
 
 # User code that is served by name.
@@ -220,6 +211,46 @@ def advice_latency_percentiles(spark: SparkSession, folder: str) -> DataFrame:
                     F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")))
 
 
+def checksum_by_window(candles: DataFrame, keys: list[str], sizes: list[int]) -> DataFrame:
+    """Rows (keys, ts, window_size, expected): checksum advice of every candle for each window size."""
+    w = Window.partitionBy(*keys).orderBy("ts")
+
+    def advised(n: int):
+        total = F.sum("row_total").over(w.rowsBetween(1 - n, Window.currentRow))
+        return F.struct(F.lit(n).alias("window_size"),
+                        F.when(F.row_number().over(w) >= n, strategies.checksum_word(total)).alias("expected"))
+
+    rows = strategies.row_total(candles).withColumn("_by_size", F.array(*map(advised, sizes or [1])))
+    return rows.select(*keys, "ts", F.inline("_by_size"))
+
+
+def audit_advice(advice: DataFrame, registry: DataFrame, prints: DataFrame) -> DataFrame:
+    """Compare logged advice of checksum strategies with their advice on candles rebuilt from ``prints``.
+
+    Prints become minutes once, with exact volumes; the minutes are then rolled up to every candle size
+    that a market's log names. ``registry`` has strategy and window_size. The verdict is
+    ``unchecked`` where no full window ends at the logged time.
+    """
+    from barwise.plans.runs import window_sizes
+    audited = advice.join(registry.select("strategy", "window_size"), "strategy")
+    series = [*MARKET, "candle_size"]
+    minutes = resample.resample_ticks(prints.withColumn("size", exact("size")), 1, MARKET, copies=True)
+    sizes = audited.where("candle_size >= 1").select(*series).distinct()
+    candles = resample.resample_candles(minutes.join(sizes, MARKET), "candle_size", series, with_vwp=False)
+    expected = checksum_by_window(candles, series, window_sizes(registry))
+    verdict = F.when(F.col("expected").isNull(), "unchecked").when(F.col("expected") == F.col("advice"), "match")
+    return (audited.join(expected, [*series, "ts", "window_size"], "left")
+            .select(*ingest.ADVICE_SERIES, "ts", "signal_id", "advice", "expected", verdict.otherwise("mismatch").alias("verdict")))
+
+
+def advice_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the advice given live is what the same strategy says on candles rebuilt from prints."""
+    from barwise.plans.runs import usable_checksums
+    advice = ingest.clean_advice(read_table(spark, folder, "advice_log"))[0]
+    valid = read_table(spark, folder, "ticks").where(ingest.tick_reason().isNull())
+    return audit_advice(advice, usable_checksums(read_table(spark, folder, "strategies")), valid)
+
+
 def logged_advice_trades(spark: SparkSession, folder: str) -> DataFrame:
     """Alternating buy and sell signals implied by each series' logged advice."""
     series = ingest.ADVICE_SERIES

@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barwise.functions.columns import no_neg_zero
 from barwise.functions.json import json_object
 from barwise.operators import equity, indicators, monthly, ranges, reports, resample, strategies, trades
 from barwise.operators.ingest import clean_candles
@@ -369,6 +370,53 @@ def macd_sweep(spark: SparkSession, folder: str) -> DataFrame:
                     "sharpe", "maxDrawdown"))
 
 
+def choose_settings(returns: DataFrame, keys: list[str]) -> DataFrame:
+    """Each series' best pair by one month's return, with what it earns in the next month.
+
+    ``returns`` has keys, short, long, month, marketProfit and stratProfit. Returns count as equal up
+    to nine decimals; then the smaller short span wins, then the smaller long one.
+    """
+    rank = F.struct(no_neg_zero(F.round("stratProfit", 9)), -F.col("short"), -F.col("long"))
+    chosen = (returns.where("stratProfit is not null").groupBy(*keys, F.last_day(F.add_months("month", 1)).alias("month"))
+              .agg(F.max_by(F.struct("short", "long", F.col("stratProfit").alias("trainProfit")), rank).alias("best"))
+              .select(*keys, "month", "best.*"))
+    return (chosen.join(returns, [*keys, "month", "short", "long"])
+            .select(*keys, "month", "short", "long", "trainProfit", "stratProfit", "marketProfit"))
+
+
+def walk_forward(spark: SparkSession, folder: str) -> DataFrame:
+    """What each market's best MACD setting of one month earns in the next month."""
+    from barwise.plans.market import HOUR, resample_ticks
+    sweep = Sweep(resample_ticks(spark, folder), HOUR)
+    returns = sweep._cut(sweep.monthly().join(sweep.runs.select("run_id", *MARKET, "short", "long"), KEY))
+    return choose_settings(returns, MARKET)
+
+
+def portfolio_curve(curves: DataFrame, keys: list[str]) -> DataFrame:
+    """Mean value and drawdown of a portfolio that gives every series of ``curves`` an equal share at the start.
+
+    A series counts 1 before its first row and its last value in hours without one. So only
+    changes are added up, per ts in parallel and then over the distinct times.
+    """
+    of_series = Window.partitionBy(*keys).orderBy("ts")
+    change = {name: F.col(name) - F.coalesce(F.lag(name).over(of_series), F.lit(1.0)) for name in ("marketP", "stratP")}
+    starts = F.lag("ts").over(of_series).isNull().cast("long")
+    steps = (curves.select("ts", starts.alias("markets"), *[c.alias(name) for name, c in change.items()])
+             .groupBy("ts").agg(*[F.sum(name).alias(name) for name in ("markets", *change)]))
+    in_time = Window.orderBy("ts").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    share = F.sum("markets").over(Window.partitionBy())
+    means = steps.select("ts", F.sum("markets").over(in_time).alias("markets"),
+                         *[(F.sum(name).over(in_time) / share + 1).alias(name) for name in change])
+    peaks = means.withColumns({"marketMax": F.max("marketP").over(in_time), "stratMax": F.max("stratP").over(in_time)})
+    return equity.drawdown(peaks)
+
+
+def portfolio_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Value of the default MACD strategy on all markets as one portfolio, hour by hour."""
+    from barwise.plans.market import HOUR, resample_ticks
+    return portfolio_curve(Sweep(resample_ticks(spark, folder), HOUR, [DEFAULT_PAIR]).curve, KEY)
+
+
 EQUITY_COLUMNS = ["run_id", "ts", "close", "action", "amount", "balance", "entryBalance", "exitBalance", "lastAction",
                   "profit", "currentBalance", "marketP", "stratP", "marketMax", "stratMax", "marketDrawdown",
                   "stratDrawdown"]
