@@ -3,40 +3,29 @@ balance, relative performance, running peaks and drawdowns.
 
 All windows share one partitioning (the series keys) and one ordering, so the
 whole curve costs a single shuffle and a single sort; the later windows reuse
-the order of the first. Each series (one backtest) is bounded by its candle
-count, never by the size of the data set.
+the order of the first. A series too long for one task can name a ``block``
+column, see ``operators.blocks``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwise.functions.columns import no_neg_zero, safe_div
+from barwise.operators.blocks import scan
 
 
-def series_window(keys: list[str], order: list[str]) -> WindowSpec:
-    """Rows of one series in order; a NULL tie-breaker (no trade) sorts first."""
-    return Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-
-
-def running(w: WindowSpec) -> WindowSpec:
-    return w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def forward_fill(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+def forward_fill(df: DataFrame, keys: list[str], order: list[str], block: str | None = None) -> DataFrame:
     """lastAction, lastAmount and lastBalance: latest non-null value so far, each on its own."""
-    wc = running(series_window(keys, order))
-    return (df.withColumn("lastAction", F.last("action", ignorenulls=True).over(wc))
-              .withColumn("lastAmount", F.last("amount", ignorenulls=True).over(wc))
-              .withColumn("lastBalance", F.last("balance", ignorenulls=True).over(wc)))
+    return scan(df, keys, order, {"lastAction": ("last", "action"), "lastAmount": ("last", "amount"),
+                                  "lastBalance": ("last", "balance")}, block)
 
 
-def price_step(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+def price_step(df: DataFrame, keys: list[str], order: list[str], block: str | None = None) -> DataFrame:
     """step: first difference of close / startPrice (not a percentage change)."""
-    w = series_window(keys, order)
-    rel = safe_div("close", "startPrice")
-    return df.withColumn("step", rel - F.lag(rel).over(w))
+    stepped = scan(df.withColumn("_rel", safe_div("close", "startPrice")), keys, order, {"step": ("previous", "_rel")}, block)
+    return stepped.withColumn("step", F.col("_rel") - F.col("step")).drop("_rel")
 
 
 def position_profit(df: DataFrame, short_ratio: float = 0.0) -> DataFrame:
@@ -71,11 +60,9 @@ def relative_performance(df: DataFrame) -> DataFrame:
               .withColumn("stratP", safe_div("currentBalance", "startBalance")))
 
 
-def running_peak(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+def running_peak(df: DataFrame, keys: list[str], order: list[str], block: str | None = None) -> DataFrame:
     """marketMax and stratMax: running maxima, skipping nulls."""
-    wc = running(series_window(keys, order))
-    return (df.withColumn("marketMax", F.max("marketP").over(wc))
-              .withColumn("stratMax", F.max("stratP").over(wc)))
+    return scan(df, keys, order, {"marketMax": ("max", "marketP"), "stratMax": ("max", "stratP")}, block)
 
 
 def drawdown(df: DataFrame) -> DataFrame:
@@ -86,22 +73,22 @@ def drawdown(df: DataFrame) -> DataFrame:
               .withColumn("stratDrawdown", below("stratP", "stratMax")))
 
 
-def equity_curve(df: DataFrame, keys: list[str], order: list[str], short_ratio: float = 0.0) -> DataFrame:
+def equity_curve(df: DataFrame, keys: list[str], order: list[str], short_ratio: float = 0.0,
+                 block: str | None = None) -> DataFrame:
     """All equity columns for rows carrying close, action, amount, balance,
     startPrice and startBalance."""
-    out = forward_fill(df, keys, order)
-    out = price_step(out, keys, order)
+    out = forward_fill(df, keys, order, block)
+    out = price_step(out, keys, order, block)
     out = position_profit(out, short_ratio)
     out = mark_to_market(out)
     out = relative_performance(out)
-    out = running_peak(out, keys, order)
+    out = running_peak(out, keys, order, block)
     return drawdown(out)
 
 
-def market_drawdown(candles: DataFrame, keys: list[str]) -> DataFrame:
+def market_drawdown(candles: DataFrame, keys: list[str], block: str | None = None) -> DataFrame:
     """Relative price, running peak and drawdown of a close series per key."""
-    w = Window.partitionBy(*keys).orderBy("ts")
-    first_close = F.first("close").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    out = candles.withColumn("marketP", safe_div("close", first_close))
-    out = out.withColumn("marketMax", F.max("marketP").over(running(w)))
+    out = scan(candles, keys, ["ts"], {"_start": ("first", "close")}, block)
+    out = out.withColumn("marketP", safe_div("close", "_start")).drop("_start")
+    out = scan(out, keys, ["ts"], {"marketMax": ("max", "marketP")}, block)
     return out.withColumn("marketDrawdown", no_neg_zero(safe_div("marketP", "marketMax") - F.lit(1.0)))

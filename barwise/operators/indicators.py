@@ -62,29 +62,72 @@ MACD_SCHEMA = T.StructType([T.StructField("run_id", T.LongType()), T.StructField
                             T.StructField("signal", T.DoubleType()), T.StructField("hist", T.DoubleType())])
 
 
+SPANS = ["span_short", "span_long", "span_signal"]
+STATE = ["ema_short", "ema_long", "signal"]
+
+
+def macd_from(close: np.ndarray, spans: list[float], state: np.ndarray) -> np.ndarray:
+    """Columns ema_short, ema_long and signal over ``close``, going on from the ``state`` before it."""
+    def go_on(x: np.ndarray, span: float, before: float) -> np.ndarray:
+        return ema(np.concatenate([[before], x]), span)[1:]
+
+    short, long = (go_on(close, span, before) for span, before in zip(spans[:2], state))
+    return np.stack([short, long, go_on(short - long, spans[2], state[2])], axis=1)
+
+
+def _seed(close: float) -> np.ndarray:
+    """State before a series: its averages start at the first value, and its signal at their difference."""
+    return np.array([close, close, 0.0])
+
+
 def _macd_group(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values("ts", kind="stable")
     close = pdf["close"].to_numpy(dtype=float)
-    s, lg, sg = (float(pdf[c].iloc[0]) for c in ("span_short", "span_long", "span_signal"))
-    es, el = ema(close, s), ema(close, lg)
-    line = es - el
-    sig = ema(line, sg)
+    state = pdf[STATE].iloc[0].to_numpy(dtype=float) if "signal" in pdf else _seed(close[0])
+    values = macd_from(close, [float(pdf[c].iloc[0]) for c in SPANS], state)
+    line = values[:, 0] - values[:, 1]
     return pd.DataFrame({"run_id": pdf["run_id"].to_numpy(), "ts": pdf["ts"].to_numpy(), "close": close,
-                         "ema_short": es, "ema_long": el, "macd": line, "signal": sig, "hist": line - sig})
+                         "ema_short": values[:, 0], "ema_long": values[:, 1], "macd": line, "signal": values[:, 2],
+                         "hist": line - values[:, 2]})
+
+
+def _block_effect(pdf: pd.DataFrame) -> pd.DataFrame:
+    """What a block does to the state before it: a matrix and a shift, as all averages are linear."""
+    pdf = pdf.sort_values("ts", kind="stable")
+    close, spans = pdf["close"].to_numpy(dtype=float), [float(pdf[c].iloc[0]) for c in SPANS]
+    nothing = np.zeros(len(close))
+    matrix = [macd_from(nothing, spans, unit)[-1] for unit in np.eye(3)]
+    return pd.DataFrame({"run_id": pdf["run_id"].iloc[:1], "block": pdf["block"].iloc[:1], "close": close[:1],
+                         "effect": [np.concatenate([*matrix, macd_from(close, spans, np.zeros(3))[-1]])]})
+
+
+def _block_states(pdf: pd.DataFrame) -> pd.DataFrame:
+    """The state before each block of one series, from the effects of all its blocks."""
+    pdf = pdf.sort_values("block")
+    states = [_seed(pdf["close"].iloc[0])]
+    for effect in pdf["effect"].iloc[:-1]:
+        states.append(states[-1] @ np.reshape(effect[:9], (3, 3)) + effect[9:])
+    return pdf[["run_id", "block"]].assign(**dict(zip(STATE, np.transpose(states))))
 
 
-def macd(candles: DataFrame) -> DataFrame:
+def macd(candles: DataFrame, block: str | None = None) -> DataFrame:
     """MACD per run over closes in ts order, warm-up included.
 
     ``candles`` carries run_id, ts, close and the spans span_short, span_long
     and span_signal. The EMA is a recursion no window frame expresses, so each
-    run's series goes through one pandas call; only the four needed columns
-    cross to Python.
+    run's series goes through one pandas call; only the needed columns cross to Python.
+    With ``block``, a column that rises with ts, each block of a series is a task of its own.
     """
     from barwise.session import ship_package
     ship_package(candles.sparkSession)
-    cols = candles.select("run_id", "ts", "close", "span_short", "span_long", "span_signal")
-    return cols.groupBy("run_id").applyInPandas(_macd_group, MACD_SCHEMA)
+    cols = candles.select("run_id", "ts", "close", *SPANS, *([F.col(block).cast("long").alias("block")] if block else []))
+    if not block:
+        return cols.groupBy("run_id").applyInPandas(_macd_group, MACD_SCHEMA)
+    effects = cols.groupBy("run_id", "block").applyInPandas(
+        _block_effect, "run_id long, block long, close double, effect array<double>")
+    states = effects.groupBy("run_id").applyInPandas(
+        _block_states, "run_id long, block long, " + ", ".join(f"{name} double" for name in STATE))
+    return cols.join(states, ["run_id", "block"]).groupBy("run_id", "block").applyInPandas(_macd_group, MACD_SCHEMA)
 
 
 def threshold_signal(rows: DataFrame, key: str = "run_id") -> DataFrame:

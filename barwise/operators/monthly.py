@@ -6,11 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwise.functions.columns import month_end, safe_div
-
-
-def _order_key(order: list[str]) -> Column:
-    # A missing tie-breaker (no trade) sorts first, as in the series order.
-    return F.struct(*[F.coalesce(F.col(c), F.lit(-1)) if c != "ts" else F.col(c) for c in order])
+from barwise.operators.blocks import order_key
 
 
 def monthly_endpoints(df: DataFrame, keys: list[str], order: list[str], values: list[str]) -> DataFrame:
@@ -20,7 +16,7 @@ def monthly_endpoints(df: DataFrame, keys: list[str], order: list[str], values:
     and l<v> from its last; ``month`` is the month's last day. Months
     without rows do not appear. One aggregate, combined map-side.
     """
-    key = _order_key(order)
+    key = order_key(order)
     row = F.struct(*values)
     agg = (df.withColumn("month", month_end("ts"))
              .groupBy(*keys, "month")

@@ -6,15 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwise.functions.columns import no_neg_zero, safe_div, seconds_between
+from barwise.operators.blocks import order_key
 
 DAYS_PER_YEAR = 365.2425
 DEFAULT_RISK_FREE = 2.0
 
 
-def _order_key(order: list[str]) -> Column:
-    return F.struct(*[F.col(c) if c == "ts" else F.coalesce(F.col(c), F.lit(-1)) for c in order])
-
-
 def profit_figures(df: DataFrame) -> DataFrame:
     """Derived report fields from balance, startBalance, timespan and prices."""
     years = F.col("timespan") / F.lit(86400.0) / F.lit(DAYS_PER_YEAR)
@@ -34,7 +31,7 @@ def performance_report(curve: DataFrame, keys: list[str], order: list[str], cand
     ``curve`` carries ts, close, action, currentBalance, startBalance and the
     candle size. The span runs from the first ts to the last ts plus one candle.
     """
-    key = _order_key(order)
+    key = order_key(order)
     agg = (curve.groupBy(*keys)
            .agg(F.min("ts").alias("startTime"),
                 F.max("ts").alias("last_ts"),
