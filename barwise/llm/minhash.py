@@ -26,12 +26,12 @@ from barwise.llm.tables import read_text_table, stored
 from barwise.llm.words import LOWER, U64, chain, mix, small_parts, split_words, text_bytes
 from barwise.session import ship_package
 
-BINS, BAND = 512, 4
+BINS, BAND = 1024, 4
 PLANES = 2  # bits of every bin that a sketch keeps
 #: Bands in use; a pair at a similarity of 0.8 shares none with a probability of 5e-8.
 BANDS = 32
 #: For each bin, the order in which it looks for a filled one.
-_ORDERS = np.argsort(np.random.default_rng(11).random((BINS, BINS)), axis=1)
+_ORDERS = np.argsort(np.random.default_rng(11).random((BINS, BINS)), axis=1).astype(np.int16)
 
 _SKETCH = "n_shingles long, content long, bands array<long>, bits array<long>"
 
@@ -51,7 +51,7 @@ def shingle_sets(texts: pa.Array, shingle: int) -> Iterator[np.ndarray]:
 
 def min_hashes(hashes: np.ndarray) -> np.ndarray:
     """The least of the sorted ``hashes`` in every bin, or of the bin that an empty one borrows from."""
-    places = np.searchsorted(hashes >> U64(55), np.arange(BINS, dtype=U64))
+    places = np.searchsorted(hashes >> U64(54), np.arange(BINS, dtype=U64))
     filled = np.diff(places, append=len(hashes)) > 0
     source, empty = np.arange(BINS), np.flatnonzero(~filled)
     for tries in (8, 64, BINS):  # most find a filled bin soon
