@@ -24,7 +24,17 @@ from barwise.llm.words import (LOWER, NOT_ALNUM, Words, chain, in_small_parts, m
 from barwise.session import ship_package
 
 DISCOUNT = 0.75  # of a text, off the number of texts of a class that have a word
-CLEAR = 40.0  # likelihood-ratio statistic at which a word counts half
+#: Likelihood-ratio statistics at which a word may count half; the training texts choose one.
+CLEAR = [2.5 * 2**i for i in range(7)]
+
+
+class WordCounts(NamedTuple):
+    """Per word, sorted by hash: the training texts of either class that have it; and how many texts there are."""
+
+    words: np.ndarray
+    toxic: np.ndarray
+    ordinary: np.ndarray
+    texts: tuple[float, float]
 
 
 class ToxicityModel(NamedTuple):
@@ -41,16 +51,23 @@ def _words(texts: pa.Array) -> Words:
     return split_words(LOWER[data], at, NOT_ALNUM)
 
 
+def _places(words: Words, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of some texts stands among the ``known`` ones, and whether it does."""
+    at = np.minimum(np.searchsorted(known, words.hashes), len(known) - 1)
+    return at, known[at] == words.hashes
+
+
+def _means(words: Words, ratios: np.ndarray) -> np.ndarray:
+    """Mean ratio of each text's words; 0 without words."""
+    sums = np.concatenate([[0.0], np.cumsum(ratios)])
+    return np.where(words.counts > 0, np.diff(sums[words.first]) / np.maximum(words.counts, 1), 0.0)
+
+
 def log_ratios(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
     """Toxic less ordinary log-likelihood per word; 0 without words."""
     words = _words(texts)
-    ratios = np.zeros(len(words.hashes))
-    if len(model.words):
-        at = np.minimum(np.searchsorted(model.words, words.hashes), len(model.words) - 1)
-        known = model.words[at] == words.hashes
-        ratios[known] = model.ratios[at[known]]
-    sums = np.concatenate([[0.0], np.cumsum(ratios)])
-    return np.where(words.counts > 0, np.diff(sums[words.first]) / np.maximum(words.counts, 1), 0.0)
+    at, known = _places(words, model.words)
+    return _means(words, np.where(known, model.ratios[at], 0.0))
 
 
 def _text_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,8 +87,8 @@ def _text_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["word", "toxic", "ordinary"])
 
 
-def _logistic(x: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> tuple[float, float]:
-    """Slope and middle of the logistic curve through the share of toxic texts at each x."""
+def _logistic(x: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> tuple[float, float, float]:
+    """Log loss, slope and middle of the logistic curve through the share of toxic texts at each x."""
     scale = max(float(np.std(x)), 1e-9)
     design, weights, total = np.stack([x / scale, np.ones_like(x)], 1), np.zeros(2), toxic + ordinary
     for _ in range(50):
@@ -80,40 +97,32 @@ def _logistic(x: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> tuple[f
         curvature = (design * (total * p * (1 - p))[:, None]).T @ design + 1e-3 * np.eye(2)
         weights = weights + np.clip(np.linalg.solve(curvature, gradient), -5, 5)
     slope = max(weights[0], 1e-6)
-    return slope / scale, -weights[1] / slope * scale
+    odds = np.clip(design @ [slope, weights[1]], -30, 30)
+    loss = float(toxic @ np.log1p(np.exp(-odds)) + ordinary @ np.log1p(np.exp(odds)))
+    return loss, slope / scale, -weights[1] / slope * scale
 
 
-def _weighted_ratios(counts: tuple[np.ndarray, np.ndarray], sums: list[float], spare: list[float],
-                     texts: tuple[float, float]) -> np.ndarray:
-    """Log-likelihood ratio per word, from its texts in either class, times its weight."""
-    total = counts[0] + counts[1]
+def weighted_ratios(toxic: np.ndarray, ordinary: np.ndarray, model: WordCounts, clear: float) -> np.ndarray:
+    """Log-likelihood ratio of words found in so many texts of either class, times their weight."""
+    total = toxic + ordinary
     known = np.maximum(total, 1)
-    rates = [np.maximum(c - DISCOUNT, 0) / n + s * known / sum(sums) for c, n, s in zip(counts, sums, spare)]
-    surprise = sum(2 * c * np.log(np.maximum(c, 1) / (known * n / sum(texts))) for c, n in zip(counts, texts))
-    weight = surprise ** 2 / (surprise ** 2 + CLEAR ** 2)
+    sums = [max(c.sum(), 1) for c in (model.toxic, model.ordinary)]
+    spare = [max(DISCOUNT * np.count_nonzero(c), 1) / n for c, n in zip((model.toxic, model.ordinary), sums)]
+    rates = [np.maximum(c - DISCOUNT, 0) / n + s * known / sum(sums) for c, n, s in zip((toxic, ordinary), sums, spare)]
+    surprise = sum(2 * c * np.log(np.maximum(c, 1) / (known * n / sum(model.texts)))
+                   for c, n in zip((toxic, ordinary), model.texts))
+    weight = surprise ** 2 / (surprise ** 2 + clear ** 2)
     return np.where(total > 0, weight * np.log(rates[0] / rates[1]), 0.0)
 
 
-def _models(words: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray,
-            texts: tuple[float, float]) -> list[ToxicityModel]:
-    """The model, and what it is for a toxic and for an ordinary text left out of it.
-
-    Judged by a model that knows it, a training text would look far clearer than a new one.
-    """
-    order = np.argsort(words)
-    words, toxic, ordinary = words[order], toxic[order], ordinary[order]
-    sums = [max(c.sum(), 1) for c in (toxic, ordinary)]
-    spare = [max(DISCOUNT * np.count_nonzero(c), 1) / n for c, n in zip((toxic, ordinary), sums)]
-    return [ToxicityModel(words, _weighted_ratios(counts, sums, spare, texts)) for counts in (
-        (toxic, ordinary), (np.maximum(toxic - 1, 0), ordinary), (toxic, np.maximum(ordinary - 1, 0)))]
-
-
 def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
                  toxic: str = "toxic", most_labels: int = 50_000) -> ToxicityModel | None:
     """Fit both models on the texts of ``docs`` that ``labels`` marks 0 or 1.
 
     At most ``most_labels`` labels are used, chosen by a hash of their id; that bounds
-    the table of words sent to the executors. None without toxic or without ordinary texts.
+    the table of words sent to the executors. The weight of words and the curve from likelihoods
+    to scores are chosen on these same texts, each judged by counts from which it is left out. None
+    without words, or without toxic or ordinary texts.
     """
     ship_package(docs.sparkSession)
     sample = (labels.select(labels[doc_id].alias("id"), labels[toxic].cast("double").alias("toxic"))
@@ -126,26 +135,34 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", tex
         return None
 
     counts = (texts.mapInArrow(_text_counts, "word long, toxic long, ordinary long").groupBy("word")
-              .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))).toArrow()
-    model, without_toxic, without_ordinary = _models(
-        counts["word"].to_numpy().view(np.uint64), *(counts[c].to_numpy().astype(float) for c in ("toxic", "ordinary")),
-        (n["toxic"], n["ordinary"]))
-    left_out = docs.sparkSession.sparkContext.broadcast((without_ordinary, without_toxic))
+              .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))).toPandas()
+    if counts.empty:
+        return None
+    order = np.argsort(words := counts["word"].to_numpy().view(np.uint64))
+    model = WordCounts(words[order], *(counts[c].to_numpy(float)[order] for c in ("toxic", "ordinary")),
+                       (n["toxic"], n["ordinary"]))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value
         for batch in batches:
             low = 0
             for part in small_parts(batch.column(0)):
                 toxic = batch.column(1).slice(low, len(part))
                 low += len(part)
-                ordinary_x, toxic_x = (log_ratios(part, m) for m in left_out.value)
-                x = np.where(toxic.to_numpy() > 0, toxic_x, ordinary_x)
-                yield pa.RecordBatch.from_arrays([pa.array(x), toxic], ["x", "toxic"])
-
-    by_ratio = (texts.mapInArrow(judge, "x double, toxic double").groupBy(F.round("x", 4).alias("x"))
+                words = _words(part)
+                at, _ = _places(words, known.words)
+                own = toxic.to_numpy()[words.text_ids]
+                for clear in CLEAR:
+                    ratios = weighted_ratios(known.toxic[at] - own, known.ordinary[at] - (1 - own), known, clear)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), clear)), pa.array(_means(words, ratios)), toxic],
+                                                     ["clear", "x", "toxic"])
+
+    by_ratio = (texts.mapInArrow(judge, "clear double, x double, toxic double").groupBy("clear", F.round("x", 4).alias("x"))
                 .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary"))).toPandas()
-    slope, middle = _logistic(*(by_ratio[c].to_numpy(float) for c in ("x", "toxic", "ordinary")))
-    return model._replace(slope=slope, middle=middle)
+    (_, slope, middle), clear = min((_logistic(*(some[c].to_numpy(float) for c in ("x", "toxic", "ordinary"))), clear)
+                                    for clear, some in by_ratio.sort_values(["clear", "x"]).groupby("clear"))
+    return ToxicityModel(model.words, weighted_ratios(model.toxic, model.ordinary, model, clear), slope, middle)
 
 
 def _ratio(docs: DataFrame, model: ToxicityModel, text: str) -> Column:
