@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwise.functions.columns import col
-from barwise.functions.json import json_object
+from barwise.functions.json import parsed, whole_object
 
 # The advice words a strategy may answer with.
 ADVICE_WORDS = ["long", "short", "hold"]
@@ -15,17 +14,18 @@ ADVICE_WORDS = ["long", "short", "hold"]
 ADVICE_KEYS = ["advice", "action"]
 
 
-def parse_response(c: str | Column) -> tuple[Column, Column]:
-    """(advice, extras) of a raw strategy answer.
+def read_responses(answers: DataFrame, response: str = "response") -> DataFrame:
+    """``answers`` with the ``advice`` and ``extras`` of each raw strategy answer.
 
     A bare word is the advice itself, with no extras. A JSON object gives its
     ``advice`` key when present and non-null, else its ``action`` key; its
     other keys, with their JSON types kept, form ``extras`` (NULL when there are
     none). Advice is NULL unless it is exactly one of the advice words: case
-    and white space matter.
+    and white space matter. Each answer is parsed once: Spark would copy a plain column
+    of parsed values into everything that reads it, but not one that a generator makes.
     """
-    raw = col(c)
-    obj = F.try_variant_get(json_object(raw), "$", "map<string,variant>")
+    once = answers.select("*", F.explode(F.array(parsed(response))).alias("_parsed"))
+    raw, obj = F.col(response), F.try_variant_get(whole_object(F.col("_parsed")), "$", "map<string,variant>")
 
     def key(name: str) -> Column:
         return F.try_variant_get(F.element_at(obj, F.lit(name)), "$", "string")
@@ -34,4 +34,4 @@ def parse_response(c: str | Column) -> tuple[Column, Column]:
     advice = F.when(word.isin(ADVICE_WORDS), word)
     rest = F.map_filter(obj, lambda k, v: ~k.isin(ADVICE_KEYS))
     extras = F.when(F.size(rest) > 0, F.to_json(rest))
-    return advice, extras
+    return once.withColumns({"advice": advice, "extras": extras}).drop("_parsed")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwise.functions.advice import parse_response
+from barwise.functions.advice import read_responses
 from barwise.sources.tables import MARKET
 
 TICK_COLUMNS = ["tick_id", "exchange", "asset", "currency", "ts", "seq", "price", "size", "side",
@@ -121,8 +121,7 @@ def clean_advice(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     usable answers for one candle the latest received_at wins, ties to the
     larger signal_id.
     """
-    advice, extras = parse_response("response")
-    parsed = raw.withColumn("advice", advice).withColumn("extras", extras)
+    parsed = read_responses(raw)
     usable = parsed.where(F.col("advice").isNotNull())
     keep = ["signal_id", "received_at", "advice", "extras"]
     latest = (usable.groupBy(*ADVICE_SERIES, "ts")

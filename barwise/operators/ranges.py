@@ -142,14 +142,15 @@ def catalog_store_diff(datasets: DataFrame, candles: DataFrame) -> DataFrame:
 
     The catalog side is counted from merged spans, never minute by minute. The
     store side joins candles to the spans on (market, day) and then checks the
-    exact bounds, so a long span never lands in one task.
+    exact bounds, so a long span never lands in one task. Spans count up to their scan, as
+    later candles do; a range that runs far into the future adds no days.
     """
     snaps = latest_snapshots(datasets)
     spans = _merged_minute_spans(snaps)
     catalog = (spans.groupBy(*MARKET).agg(F.sum(F.col("b") - F.col("a") + 1).alias("catalog_minutes")))
-    day_spans = (spans
-                 .withColumn("day", F.explode(F.sequence(F.floor(F.col("a") / 1440).cast("long"),
-                                                          F.floor(F.col("b") / 1440).cast("long"))))
+    first, last = F.floor(F.col("a") / 1440), F.floor(F.least(F.col("b"), F.unix_seconds("scanned_at") / 60) / 1440)
+    day_spans = (spans.join(snaps.select(*MARKET, "scanned_at"), MARKET).where(first <= last)
+                 .withColumn("day", F.explode(F.sequence(first.cast("long"), last.cast("long"))))
                  .select(*MARKET, "day", "a", "b"))
     store = (candles.select(*MARKET, "ts")
              .join(snaps.select(*MARKET, "scanned_at"), MARKET)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from barwise.operators import ingest
 from barwise.plans import imported, market
+from barwise.sources.tables import read_table
 
 
 def _plan(df) -> str:
@@ -25,6 +27,11 @@ def test_prints_are_shuffled_once(spark, sf_dir):
     assert plan.count("Exchange ") == 1
 
 
+def test_answers_are_parsed_once(spark, sf_dir):
+    answers = ingest.clean_advice(read_table(spark, sf_dir, "advice_log"))[0]
+    assert answers._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
+
+
 def test_joint_frame_has_no_python(spark, sf_dir):
     plan = _plan(imported.joint_frame(spark, sf_dir))
     for node in ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):

@@ -7,7 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from barwise.functions.advice import parse_response
+from barwise.functions.advice import read_responses
 from barwise.functions.json import json_object
 from barwise.operators import indicators, strategies
 from barwise.plans import imported, market
@@ -15,7 +15,7 @@ from barwise.sources import results
 
 # Made-up texts, many of them broken on purpose.
 BROKEN = ['{"advice":"long"} xyz', "{'advice':'long'}", '{"advice":"long"', '{"advice":"long"}, "end"', "[1]", '"long"',
-          "1", "", "null", None, '{"advice":"long"},{"advice":"long"}']
+          "1", "", "null", None, '{"advice":"long"},{"advice":"long"}', '{"advice":"long"},"end",null']
 
 
 def test_only_whole_objects_are_objects(spark):
@@ -28,8 +28,7 @@ def test_answers(spark):
     good = {"long": ("long", None), '{"advice":null,"action":"short"}': ("short", None),
             '{"advice":"hold","why":[1,{"x":true}]}': ("hold", {"why": [1, {"x": True}]}), '{"advice":"LONG"}': (None, None)}
     df = spark.createDataFrame([(t,) for t in [*BROKEN, *good]], "t string")
-    got = {r.t: (r.a, r.e and json.loads(r.e)) for r in df.select("t", *[
-        c.alias(n) for c, n in zip(parse_response("t"), "ae")]).collect()}
+    got = {r.t: (r.advice, r.extras and json.loads(r.extras)) for r in read_responses(df, "t").collect()}
     assert got == {t: (None, None) for t in BROKEN} | good
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from barwise.functions.advice import parse_response
+from barwise.functions.advice import read_responses
 from barwise.functions.dates import parse_bound
 from barwise.operators import equity, indicators, joins, resample, strategies
 
@@ -55,8 +55,7 @@ def test_advice_forms(spark):
     cases = ["long", '{"advice": "short", "p": 0.7}', '{"action": "hold"}', "LONG", " hold", '{"advice": "lo',
              '{"advice": null, "action": "long"}', "", None, "sideways"]
     df = spark.createDataFrame([(c,) for c in cases], "r string")
-    a, e = parse_response("r")
-    got = [(x.a, x.e) for x in df.select(a.alias("a"), e.alias("e")).collect()]
+    got = [(x.advice, x.extras) for x in read_responses(df, "r").collect()]
     assert got[0] == ("long", None)
     assert got[1][0] == "short" and got[1][1].replace(" ", "") == '{"p":0.7}'
     assert got[2] == ("hold", None)
@@ -136,3 +135,17 @@ def test_unmatched_strict_raises(spark):
     assert ranges.unmatched_runs(runs_df, empty).count() == 1
     with pytest.raises(Exception):
         ranges.unmatched_runs(runs_df, empty, strict=True).collect()
+
+
+def test_catalog_range_in_milliseconds_adds_no_days(spark):
+    """A made-up catalog row whose end is given in milliseconds covers the store without millions of days."""
+    from barwise.operators.ranges import catalog_store_diff
+    market = ("x", "A", "B")
+    catalog = spark.createDataFrame([(1, dt.datetime(2024, 1, 2), *market, [(1_704_067_200, 1_704_067_200_000)])],
+                                    "dataset_id long, scanned_at timestamp, exchange string, asset string, currency string, "
+                                    "ranges array<struct<`from`:long,`to`:long>>")
+    candles = spark.createDataFrame([(*market, dt.datetime(2023 + m // 2, 12 if m < 2 else 1, 31 if m < 2 else 1, 0, m)) for m in range(4)],
+                                    "exchange string, asset string, currency string, ts timestamp")
+    got = catalog_store_diff(catalog, candles).first()
+    assert (got.store_minutes, got.both_minutes, got.store_only) == (4, 2, 2)
+    assert got.catalog_minutes == (1_704_067_200_000 - 1_704_067_200) // 60 + 1
