@@ -43,7 +43,6 @@ class Tokens(NamedTuple):
 
     words: np.ndarray
     pairs: np.ndarray
-    before: np.ndarray
     first: np.ndarray
     text: np.ndarray
 
@@ -58,7 +57,7 @@ def tokenize(texts: pa.Array) -> Tokens:
     first = np.concatenate([[0], ends + 1])
     before = np.concatenate([[START], tokens[:-1]])
     before[first[:-1]] = START
-    return Tokens(tokens, chain(before, tokens), before, first, np.repeat(np.arange(n), np.diff(first)))
+    return Tokens(tokens, chain(before, tokens), first, np.repeat(np.arange(n), np.diff(first)))
 
 
 def _pack(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
@@ -85,15 +84,15 @@ def _pack_counts(counts: np.ndarray) -> bytes:
     Most counts are small, so their upper bytes compress well.
     """
     width = max(1, -(-int(counts.max(initial=0)).bit_length() // 8))
-    return bytes([width]) + counts.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    whole = counts.astype(U64)
+    return bytes([width]) + b"".join((whole >> U64(8 * i)).astype(np.uint8).tobytes() for i in range(width))
 
 
 def _unpack_counts(blobs: pa.ChunkedArray) -> np.ndarray:
     out = []
     for blob in blobs.to_pylist():
-        counts = np.zeros(((len(blob) - 1) // blob[0], 8), np.uint8)
-        counts[:, :blob[0]] = np.frombuffer(blob, np.uint8, offset=1).reshape(blob[0], -1).T
-        out.append(counts.view("<u8").ravel())
+        planes = np.frombuffer(blob, np.uint8, offset=1).reshape(blob[0], -1)
+        out.append(sum(plane.astype(U64) << U64(8 * i) for i, plane in enumerate(planes)))
     return np.concatenate(out)
 
 
@@ -111,8 +110,9 @@ def _requests(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.Reco
             training = ~rows["held_out"].to_numpy()
             mine = training[tokens.text]
             for size, keys in _keys(tokens).items():
-                asked = (tokens.words, tokens.pairs)[size - 1][mine]
-                counts = np.bincount(np.searchsorted(keys, asked), minlength=len(keys))
+                asked, times = np.unique((tokens.words, tokens.pairs)[size - 1][mine], return_counts=True)
+                counts = np.zeros(len(keys), np.int64)
+                counts[np.searchsorted(keys, asked)] = times
                 if size == 1:
                     counts[np.searchsorted(keys, START)] = training.sum()
                 part = ((keys >> U64(32)) * U64(parts) >> U64(32)).astype(np.int64)
@@ -152,8 +152,16 @@ def _corpus_counts(tokens: Tokens, answers: pa.Table) -> tuple[np.ndarray, np.nd
     totals = _unpack_counts(answers["totals"]).astype(float)
     keys = _keys(tokens)
     words, pairs = totals[:len(keys[1])], totals[len(keys[1]):]
-    return (pairs[np.searchsorted(keys[2], tokens.pairs)], words[np.searchsorted(keys[1], tokens.words)],
-            words[np.searchsorted(keys[1], tokens.before)])
+    of_word = words[np.searchsorted(keys[1], tokens.words)]
+    return (pairs[np.searchsorted(keys[2], tokens.pairs)], of_word,
+            _one_before(of_word, tokens, words[np.searchsorted(keys[1], START)]))
+
+
+def _one_before(values: np.ndarray, tokens: Tokens, start: float) -> np.ndarray:
+    """For each token, the value of the token before it in its text, or ``start``."""
+    before = np.concatenate([[start], values[:-1]])
+    before[tokens.first[:-1]] = start
+    return before
 
 
 def _bucket(before: np.ndarray) -> np.ndarray:
@@ -206,8 +214,8 @@ def fit_and_score(docs: DataFrame, held_out: str, doc_id: str = "doc_id", text:
         tokens = tokenize(table["text"])
         pair, word, before = _corpus_counts(tokens, answers)
         mine = (~table["held_out"].to_numpy())[tokens.text]
-        pair, word = pair - _in_own_text(tokens.pairs, tokens.text), word - _in_own_text(tokens.words, tokens.text)
-        before = before - np.where(tokens.before == START, 1, _in_own_text(tokens.before, tokens.text))
+        own = _in_own_text(tokens.words, tokens.text)  # a word comes before another as often as it occurs
+        pair, word, before = pair - _in_own_text(tokens.pairs, tokens.text), word - own, before - _one_before(own, tokens, 1)
         steps = [np.where(c > 0, np.round(2 * np.log2(np.maximum(c, 1) / np.maximum(of, 1))), 1)
                  for c, of in ((pair, before), (word, np.full(len(word), n)))]
         # Steps lie between -64 and 64, so a case fits in one number, which sorts much faster than three.
