@@ -25,25 +25,33 @@ def catalog_ranges(datasets: DataFrame) -> DataFrame:
                     F.timestamp_seconds("r.to").alias("range_to")))
 
 
+def _join_stretches(stretches: DataFrame, keys: list[str], step: int) -> DataFrame:
+    """Join the stretches (first, last, n) of a series that follow each other within ``step`` seconds.
+
+    ``pos`` numbers the joined ones from 0 in time order.
+    """
+    w = Window.partitionBy(*keys).orderBy("first")
+    apart = F.coalesce(seconds_between(F.lag("last").over(w), "first") > step, F.lit(True))
+    return (stretches.withColumn("apart", apart.cast("int"))
+            .withColumn("pos", F.sum("apart").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - 1)
+            .groupBy(*keys, "pos").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n")))
+
+
 def discover_ranges(candles: DataFrame, minutes: int = 1) -> DataFrame:
     """Contiguous stretches of stored candles per market.
 
     A gap longer than one candle starts a new stretch; range_to is the last
     start plus one candle, and range_pos numbers the stretches from 0 in time
-    order. The series of one market is bounded by the stored time span.
+    order. Candles are joined within each day first, so that a market's history
+    reaches a single task only as a few stretches a day.
     """
-    w = Window.partitionBy(*MARKET).orderBy("ts")
     step = 60 * minutes
-    gaps = (candles.select(*MARKET, "ts")
-            .withColumn("gap", F.coalesce(seconds_between(F.lag("ts").over(w), "ts") > step, F.lit(True)))
-            .withColumn("range_pos", F.sum(F.col("gap").cast("int")).over(
-                w.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - 1))
-    return (gaps.groupBy(*MARKET, "range_pos")
-            .agg(F.min("ts").alias("range_from"), F.max("ts").alias("last_ts"),
-                 F.count(F.lit(1)).alias("n_candles"))
-            .select(*MARKET, F.col("range_pos").cast("int").alias("range_pos"), "range_from",
-                    (F.col("last_ts") + F.expr(f"make_interval(0, 0, 0, 0, 0, {minutes}, 0)")).alias("range_to"),
-                    "n_candles"))
+    single = candles.select(*MARKET, F.to_date("ts").alias("day"), F.col("ts").alias("first"), F.col("ts").alias("last"),
+                            F.lit(1).alias("n"))
+    found = _join_stretches(_join_stretches(single, [*MARKET, "day"], step), MARKET, step)
+    return found.select(*MARKET, F.col("pos").cast("int").alias("range_pos"), F.col("first").alias("range_from"),
+                        (F.col("last") + F.expr(f"make_interval(0, 0, 0, 0, 0, {minutes}, 0)")).alias("range_to"),
+                        F.col("n").alias("n_candles"))
 
 
 def normalize_bounds(runs: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from barwise.functions.columns import safe_div, seconds_between
 from barwise.operators import equity, joins, monthly, reports
-from barwise.session import fresh_path
+from barwise.session import fresh_path, path_exists
 from barwise.sources import results as R
 from barwise.sources.tables import MARKET, read_table
 
@@ -330,11 +330,6 @@ EXPORT_REPORT_COLUMNS = ["result_id", "run_id", *MARKET, "candle_size", "startTi
                          "balance", "profit", "relativeProfit", "startPrice", "startBalance", "trades"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
-
-
 def replace_results(new: DataFrame, results: DataFrame, path: str) -> None:
     """Put the rows of ``results`` (result_id, exchange, asset) into the table at ``path``, partitioned by market.
 
@@ -345,7 +340,7 @@ def replace_results(new: DataFrame, results: DataFrame, path: str) -> None:
     """
     spark, market = new.sparkSession, ["exchange", "asset"]
     staged = fresh_path(spark, "export-staged")
-    if _exists(spark, path):
+    if path_exists(spark, path):
         old = spark.read.schema(new.schema).parquet(path).select(*new.columns, "_metadata.file_path")
         left = old.join(results.select(*KEY), KEY, "left_semi").select(*market, "file_path").distinct()
         touched = results.select(*market).union(left.select(*market)).distinct()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from barwise.functions.columns import exact
 from barwise.operators import equity, ingest, ranges, resample, strategies, trades
 from barwise.operators.monthly import monthly_endpoints, monthly_return
+from barwise.plans.store import clean_table, is_store
 from barwise.session import fresh_path
 from barwise.sources.tables import MARKET, read_table
 
@@ -26,17 +27,19 @@ def write_table(spark: SparkSession, df: DataFrame, path: str, partition_by: lis
 
 
 def clean_ticks(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.clean_ticks(read_table(spark, folder, "ticks"))[0]
+    return clean_table(spark, folder, "ticks")
 
 
 def candles_from_prints(spark: SparkSession, folder: str, minutes: int) -> DataFrame:
-    """Candles of every market from the valid prints of the raw tick table."""
+    """Candles of every market from its valid prints, which a store holds without copies."""
+    if is_store(spark, folder):
+        return resample.resample_ticks(clean_ticks(spark, folder), minutes, MARKET)
     valid = read_table(spark, folder, "ticks").where(ingest.tick_reason().isNull())
     return resample.resample_ticks(valid, minutes, MARKET, copies=True)
 
 
 def clean_candles(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.clean_candles(read_table(spark, folder, "candles"))[0]
+    return clean_table(spark, folder, "candles")
 
 
 def ingest_ticks(spark: SparkSession, folder: str) -> DataFrame:

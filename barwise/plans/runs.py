@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from barwise.functions.columns import no_neg_zero
 from barwise.functions.json import json_object
-from barwise.operators import equity, indicators, monthly, ranges, reports, resample, strategies, trades
-from barwise.operators.ingest import clean_candles
+from barwise.operators import equity, indicators, levels, monthly, ranges, reports, resample, strategies, trades
+from barwise.plans.store import clean_table
 from barwise.session import fresh_path, shared_dir
 from barwise.sources.tables import MARKET, read_table
 
@@ -37,39 +37,20 @@ def window_sizes(registry: DataFrame) -> list[int]:
     return sorted(r.window_size for r in registry.select("window_size").distinct().collect())
 
 
-def pull_run_candles(resolved: DataFrame, candles: DataFrame) -> DataFrame:
-    """Each run's candles between its bounds, resampled to the run's candle size.
+class Backtests:
+    """All stages of the backtest pipeline for the runs table of one folder.
 
-    The range condition is turned into an equi-join on (market, day): runs are
-    expanded to the days they cover (clipped to the days the market has data),
-    so neither a hot market nor a long run lands in a single task.
+    Candles and catalog come from ``store``, if one is named, and from the folder's raw files otherwise.
     """
-    day = F.floor(F.unix_seconds("ts") / 86400).cast("long")
-    c = candles.select(*MARKET, "ts", "open", "high", "low", "close", "volume", "trades").withColumn("day", day)
-    span = c.groupBy(*MARKET).agg(F.min("day").alias("d0"), F.max("day").alias("d1"))
-    r = (resolved.where(F.col("date_start") < F.col("date_end"))
-         .select("run_id", *MARKET, "candle_size", "date_start", "date_end")
-         .join(span, MARKET)
-         .withColumn("a", F.greatest(F.floor(F.unix_seconds("date_start") / 86400).cast("long"), F.col("d0")))
-         .withColumn("b", F.least(F.floor((F.unix_seconds("date_end") - 1) / 86400).cast("long"), F.col("d1")))
-         .where(F.col("a") <= F.col("b"))
-         .withColumn("day", F.explode(F.sequence("a", "b")))
-         .drop("d0", "d1", "a", "b"))
-    inside = (c.join(r, [*MARKET, "day"])
-              .where((F.col("ts") >= F.col("date_start")) & (F.col("ts") < F.col("date_end"))))
-    return resample.resample_candles(inside, "candle_size", ["run_id"], with_vwp=False)
-
-
-class Backtests:
-    """All stages of the backtest pipeline for the runs table of one folder."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, store: str | None = None):
         self.spark = spark
         self.folder = folder
         self.runs = read_table(spark, folder, "runs")
         self.strategies = read_table(spark, folder, "strategies")
-        self.ranges = ranges.catalog_ranges(read_table(spark, folder, "datasets"))
-        self.candles = clean_candles(read_table(spark, folder, "candles"))[0]
+        self.ranges = ranges.catalog_ranges(clean_table(spark, store, "datasets") if store else
+                                            read_table(spark, folder, "datasets"))
+        self.candles = clean_table(spark, store or folder, "candles")
 
     @cached_property
     def normalized(self) -> DataFrame:
@@ -90,7 +71,7 @@ class Backtests:
     @cached_property
     def pulled(self) -> DataFrame:
         """run_id, ts, open, high, low, close, volume, trades; partitioned by run."""
-        return self._cut(pull_run_candles(self.resolved, self.candles).repartition(*KEY))
+        return self._cut(levels.candles_in_ranges(levels.candle_levels(self.candles), self.resolved, "run_id").repartition(*KEY))
 
     @cached_property
     def settings(self) -> DataFrame:
