@@ -102,12 +102,14 @@ def host_rates(measured: DataFrame, host: str) -> DataFrame:
 
 
 def judge_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str = "source",
-                    max_fail_rate: float = 0.5) -> DataFrame:
+                    max_fail_rate: float = 0.5, max_rate_if_doubtful: float = 0.1) -> DataFrame:
     """One row per input row: measures, ``base_failed``, the host's rate and ``kept``.
 
     ``base_failed`` marks texts under 50 words or with over half their words in
     repeated windows. Other documents are kept unless their host's shrunk failure
-    rate exceeds ``max_fail_rate``; a document without a host has no such rate and
+    rate exceeds ``max_fail_rate``. One that fails a weaker rule (symbols, word length,
+    copied lines) may be fine, as on a page of code, so its host decides: it needs a rate of
+    ``max_rate_if_doubtful`` at most. A document without a host has no such rate and
     is kept. Repeated rows are judged alike, and an empty table gives no rows.
     """
     measured = stored(
@@ -117,7 +119,9 @@ def judge_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     rates = host_rates(measured, "host").select("host", "fail_rate")
     rules = rule_failures()
     failed = rules["too_short"] | rules["repetitive"]
-    trusted = F.coalesce(F.col("fail_rate") <= max_fail_rate, F.lit(True))
+    doubtful = rules["symbols"] | rules["word_length"] | rules["copied_lines"]
+    limit = F.when(doubtful, max_rate_if_doubtful).otherwise(max_fail_rate)
+    trusted = F.coalesce(F.col("fail_rate") <= limit, F.lit(True))
     return (measured.join(rates, "host", "left")
             .select("doc_id", *_MEASURES, failed.alias("base_failed"), (~failed & trusted).alias("kept"),
                     F.col("fail_rate").alias("host_fail_rate")))

@@ -56,6 +56,17 @@ def test_host_verdict_spares_small_hosts(spark):
     assert got[200] == (True, False)
 
 
+def test_hosts_decide_about_doubtful_documents(spark):
+    fine = " ".join(f"word{k}" for k in range(60))
+    code = fine + " # % & | # % & | #"
+    rows = [(i, "too short" if i < 20 else fine, "careless.example") for i in range(100)]
+    rows += [(100 + i, fine, "careful.example") for i in range(100)]
+    rows += [(200, code, "careless.example"), (201, code, "careful.example"), (202, code, None)]
+    got = by_id(quality.judge_documents(odd_documents(spark, rows)), "base_failed", "kept")
+    assert got[50] == got[150] == got[201] == got[202] == (False, True)
+    assert got[200] == (False, False)
+
+
 @pytest.fixture(scope="module")
 def tokenizer_json():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")) as file:
