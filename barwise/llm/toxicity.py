@@ -135,11 +135,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", tex
         return None
 
     counts = (texts.mapInArrow(_text_counts, "word long, toxic long, ordinary long").groupBy("word")
-              .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))).toPandas()
-    if counts.empty:
+              .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))).toArrow()
+    if not counts.num_rows:
         return None
     order = np.argsort(words := counts["word"].to_numpy().view(np.uint64))
-    model = WordCounts(words[order], *(counts[c].to_numpy(float)[order] for c in ("toxic", "ordinary")),
+    model = WordCounts(words[order], *(counts[c].to_numpy().astype(float)[order] for c in ("toxic", "ordinary")),
                        (n["toxic"], n["ordinary"]))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -159,7 +159,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", tex
                                                      ["clear", "x", "toxic"])
 
     by_ratio = (texts.mapInArrow(judge, "clear double, x double, toxic double").groupBy("clear", F.round("x", 4).alias("x"))
-                .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary"))).toPandas()
+                .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary"))).toArrow().to_pandas()
     (_, slope, middle), clear = min((_logistic(*(some[c].to_numpy(float) for c in ("x", "toxic", "ordinary"))), clear)
                                     for clear, some in by_ratio.sort_values(["clear", "x"]).groupby("clear"))
     return ToxicityModel(model.words, weighted_ratios(model.toxic, model.ordinary, model, clear), slope, middle)
