@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import statistics
 
 import pytest
@@ -38,6 +39,14 @@ def test_indicators(spark, folder):
     assert maps == [{"ind_macd": 1.5, "ind_Extra": 3}, {"ind_macd": None, "ind_MACD": 4}, None, {"ind_hist": 2, "ind_signal": 5}]
 
 
+@pytest.mark.parametrize("job", ["join_indicators", "joint_indicators", "join_trades", "join_roundtrip_balances"])
+def test_events_are_never_broadcast(spark, folder, job):
+    """However small the documents look, what they unpack to is merged with the candles."""
+    plan = getattr(imported, job)(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortMergeJoin \[result_id#\d+L, ts#", plan)
+    assert not re.search(r"BroadcastHashJoin \[result_id#\d+L, ts#", plan)
+
+
 def test_joint_indicators_repeat_rows_but_not_profit(spark, folder):
     joint = imported.joint_indicators(spark, folder)
     got = _rows(joint.orderBy("ts", "ind_hist"), "close", "ind_macd", "ind_signal", "ind_hist", "ind_ema_short", "ind_other")
